@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfold.operators import factor, matrix
+from fleetfold.operators import factor, inventory, matrix, render, validate
 from fleetfold.session import work_dir
+from fleetfold.sinks import write_line_files, write_text_files
 from fleetfold.sources.tables import read_table
 
 
@@ -90,3 +91,59 @@ def factor_hierarchy_compat(spark: SparkSession, root: str) -> DataFrame:
     settings = filled_settings(spark, root).checkpoint(eager=True)
     layers = factor.factor_hierarchy_compat(settings, matrix.field_names(_fields(spark, root)))
     return _write_layers(spark, layers, "layers_compat")
+
+
+def find_missing_mandatory(spark: SparkSession, root: str) -> DataFrame:
+    return validate.find_missing_mandatory(_fields(spark, root), _cells(spark, root))
+
+
+def find_missing_by_role(spark: SparkSession, root: str) -> DataFrame:
+    rules = read_table(spark, root, "role_rules")
+    return validate.find_missing_by_role(_fields(spark, root), _cells(spark, root), rules)
+
+
+def package_versions(spark: SparkSession, root: str) -> DataFrame:
+    return validate.package_versions(_cells(spark, root))
+
+
+def role_host_counts(spark: SparkSession, root: str) -> DataFrame:
+    return validate.role_host_counts(_cells(spark, root))
+
+
+def common_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return validate.common_pairs(_fields(spark, root), _cells(spark, root))
+
+
+def residual_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return validate.residual_pairs(_fields(spark, root), _cells(spark, root))
+
+
+def group_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.group_hierarchy(_cells(spark, root))
+
+
+def build_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
+
+
+def write_inventory_files(spark: SparkSession, root: str) -> DataFrame:
+    """Render every sheet's market inventories and write them under the sheet's folder."""
+    inv = inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
+    files = inventory.write_inventory_files(inv).checkpoint(eager=True)
+    write_text_files(files, work_dir(spark, "inventories"), ["sheet_id", "path"])
+    return files
+
+
+def write_var_files(spark: SparkSession, root: str) -> DataFrame:
+    """Factor every sheet and write one variable file per layer owner."""
+    layers = factor_hierarchy(spark, root)
+    files = render.write_var_files(layers).checkpoint(eager=True)
+    write_text_files(files, work_dir(spark, "var_files"), ["sheet_id", "path"])
+    return files
+
+
+def export_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet's field-by-host table as CSV lines, written one file per sheet."""
+    lines = render.export_matrix(_fields(spark, root), _cells(spark, root)).checkpoint(eager=True)
+    write_line_files(lines, work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
+    return lines
