@@ -382,7 +382,8 @@ def extract_access_settings(
     A ``tcs`` host becomes its own ``tcs_host``, and takes the LDAP facts when
     ``Enable`` is any non-empty text. Any other host takes ``DbHost`` as its
     ``tcs_host`` when it is ``cyl`` or ``lsr``, or ``etl`` with a ``DbHost`` other
-    than ``localhost``. The password is masked unless ``reveal_secrets``.
+    than ``localhost``. LDAP keys absent from the file give no fact. The
+    password is masked unless ``reveal_secrets``.
     """
     entries = access_entries(tree)
     roles = detected.groupBy(*HOST_KEYS).agg(F.collect_set("role").alias("roles"))
@@ -408,7 +409,8 @@ def extract_access_settings(
         v = F.col(f"ldap_{i}")
         if key == "SuperUserPassword" and not reveal_secrets:
             v = F.when(v.isNotNull(), F.lit("********"))
-        facts.append(F.struct(F.lit(field).alias("field"), v.alias("value"), (has("tcs") & enabled).alias("hit")))
+        hit = has("tcs") & enabled & v.isNotNull()
+        facts.append(F.struct(F.lit(field).alias("field"), v.alias("value"), hit.alias("hit")))
     facts.append(F.struct(F.lit("tcs_host").alias("field"), F.col("host").alias("value"), has("tcs").alias("hit")))
     other = ~has("tcs") & (
         ((F.coalesce(F.col("db_host"), F.lit("")) != "localhost") & has("etl")) | has("cyl") | has("lsr")
