@@ -26,7 +26,7 @@ def sf001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    return os.path.join(data_dir, "odd")
 
 
 def _norm(v):
