@@ -40,8 +40,12 @@ UPLOADS = T.StructType(
 )
 
 
-def _file_stream(spark: SparkSession, source: str, schema, glob: str | None, max_files: int | None):
+def _file_stream(
+    spark: SparkSession, source: str, schema, glob: str | None, max_files: int | None, recursive: bool = False
+):
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -49,6 +53,22 @@ def _file_stream(spark: SparkSession, source: str, schema, glob: str | None, max
     return reader.parquet(source)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB (on local disk, checkpointed), not in executor heap.
+
+    The counted-session and deciding-poll state grows with the data, so the
+    in-memory default would not hold at fleet scale. A provider the session has
+    chosen explicitly is kept.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, ROCKSDB)
+
+
 def _run(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -63,6 +83,7 @@ def run_current_stacks(
     checkpoint: str,
     glob: str | None = None,
     max_files: int | None = None,
+    recursive: bool = False,
 ) -> None:
     """Keep one deciding poll per stack while status polls arrive.
 
@@ -71,7 +92,8 @@ def run_current_stacks(
     upserts the changed stacks into the versioned state table, which also keeps
     deleted stacks so a late poll cannot bring one back.
     """
-    polls = _file_stream(spark, source, SCHEMAS["stack_events"], glob, max_files)
+    _use_disk_state(spark)
+    polls = _file_stream(spark, source, SCHEMAS["stack_events"], glob, max_files, recursive)
     row = F.struct(
         "observed_at",
         "seq",
@@ -107,6 +129,7 @@ def run_session_rollup(
     checkpoint: str,
     glob: str | None = None,
     max_files: int | None = None,
+    recursive: bool = False,
 ) -> None:
     """Maintain the per-subscriber rollup while record files arrive.
 
@@ -115,7 +138,8 @@ def run_session_rollup(
     late rows must still count. The aggregation is partial per batch before its
     shuffle, which keeps a hot subscriber cheap.
     """
-    rec = _file_stream(spark, source, SCHEMAS["session_records"], glob, max_files)
+    _use_disk_state(spark)
+    rec = _file_stream(spark, source, SCHEMAS["session_records"], glob, max_files, recursive)
     kept = rec.where(F.col("flag") == "False").select(
         "session_id", "subscriber", "conn_type", "bearers"
     )
@@ -151,6 +175,7 @@ def run_uploads(
     process_batch=None,
     glob: str | None = None,
     max_files: int | None = None,
+    recursive: bool = False,
 ) -> None:
     """Process each newly uploaded workbook once, keyed by its object name.
 
@@ -159,7 +184,8 @@ def run_uploads(
     receives the new uploads of a batch (with ``out_dir``) and runs the
     workbook job for all of them at once; the upload registry is then upserted.
     """
-    ups = _file_stream(spark, source, SCHEMAS["uploads"], glob, max_files)
+    _use_disk_state(spark)
+    ups = _file_stream(spark, source, SCHEMAS["uploads"], glob, max_files, recursive)
     new = (
         ups.where(F.col("object_key").rlike(WORKBOOK_SUFFIX))
         .dropDuplicates(["object_key"])
