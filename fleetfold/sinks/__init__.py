@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def writer_tasks(df: DataFrame) -> int:
+    """Write tasks for many small files: one per shuffle partition, never fewer than the cores.
+
+    An explicit count keeps adaptive execution from coalescing thousands of tiny
+    files into a single writing task.
+    """
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def write_text_files(files: DataFrame, out_dir: str, keys: list[str], content: str = "content") -> None:
     """Write each row's text as one file under ``out_dir/<key>=<value>/…``.
 
@@ -16,7 +26,7 @@ def write_text_files(files: DataFrame, out_dir: str, keys: list[str], content: s
     """
     (
         files.select(*keys, F.regexp_replace(F.col(content), "\n$", "").alias("value"))
-        .repartition(*keys)
+        .repartition(writer_tasks(files), *keys)
         .write.mode("overwrite")
         .partitionBy(*keys)
         .text(out_dir)
@@ -27,7 +37,7 @@ def write_line_files(lines: DataFrame, out_dir: str, keys: list[str], order: str
     """Write ordered lines as one text file per key group (e.g. a CSV per sheet)."""
     (
         lines.select(*keys, order, F.col(line).alias("value"))
-        .repartition(*keys)
+        .repartition(writer_tasks(lines), *keys)
         .sortWithinPartitions(*keys, order)
         .drop(order)
         .write.mode("overwrite")
