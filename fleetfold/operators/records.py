@@ -60,8 +60,14 @@ def file_hour(source_file="source_file"):
 
 
 def unique_sessions(records: DataFrame) -> DataFrame:
-    """Drop the repeated rows of a session (copies are identical)."""
-    return records.dropDuplicates(["session_id"])
+    """Drop the repeated rows of a session.
+
+    Repeated rows of a session are identical copies, so a plain ``distinct`` on
+    the selected columns removes them: every column is a grouping key, which
+    keeps the hash aggregate (and its map-side de-duplication) instead of a
+    sort-based ``dropDuplicates`` that carries string columns as buffers.
+    """
+    return records.distinct()
 
 
 def load_session_records(records: DataFrame) -> DataFrame:
@@ -83,10 +89,9 @@ def bad_bearers(loaded: DataFrame) -> DataFrame:
 
 def session_rollup(records: DataFrame) -> DataFrame:
     """Per subscriber: new connections and bearer sum over sessions flagged ``False``."""
-    kept = records.where(F.col("flag") == "False").select(
-        "session_id", "subscriber", "conn_type", "bearers"
+    kept = unique_sessions(
+        records.where(F.col("flag") == "False").select("session_id", "subscriber", "conn_type", "bearers")
     )
-    kept = unique_sessions(kept)
     return (
         kept.groupBy("subscriber")
         .agg(
