@@ -36,3 +36,35 @@ def attach_host_facts(fields: DataFrame, cells: DataFrame, facts: DataFrame) ->
     return grid.join(values, ["sheet_id", "host", "field"], "left").select(
         "sheet_id", "field_pos", "host_pos", "host", "value"
     )
+
+
+def fact_drift(fields: DataFrame, cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Settings where a host's backup disagrees with its sheet.
+
+    For hosts listed in their site's sheet (matched on the column header), each
+    backed-up fact whose field is in the catalog is compared with the host's
+    normalized cell. ``status`` is ``missing`` when the sheet cell is empty and
+    ``differs`` when both hold different text; agreeing settings give no row.
+    """
+    from fleetfold.functions import normalize_cell
+
+    catalog = fields.select("sheet_id", "field_pos", strip_ws("field").alias("field")).dropDuplicates(
+        ["sheet_id", "field_pos"]
+    )
+    sheet = cells.join(catalog, ["sheet_id", "field_pos"]).select(
+        "sheet_id", "host_pos", "host", "field_pos", "field", normalize_cell("value").alias("sheet_value")
+    )
+    backed = facts.select(
+        F.col("site").try_cast("bigint").alias("sheet_id"),
+        "host",
+        "field",
+        normalize_cell("value").alias("backup_value"),
+    ).where(F.col("backup_value").isNotNull())
+    joined = sheet.join(backed, ["sheet_id", "host", "field"])
+    status = (
+        F.when(F.col("sheet_value").isNull(), F.lit("missing"))
+        .when(F.col("sheet_value") != F.col("backup_value"), F.lit("differs"))
+    )
+    return joined.select(
+        "sheet_id", "host_pos", "host", "field_pos", "field", "sheet_value", "backup_value", status.alias("status")
+    ).where(F.col("status").isNotNull())

@@ -82,3 +82,11 @@ def backups_to_sheet(spark: SparkSession, root: str) -> DataFrame:
     lines = render.export_matrix(fields, rebuilt)
     write_line_files(lines, work_dir(spark, "rebuilt_sheets"), ["sheet_id"], "row_pos")
     return added
+
+
+def fact_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Backed-up facts that disagree with, or are missing from, the host's sheet cells."""
+    facts = backups.collect_host_facts(_tree(spark, root))
+    return catalog.fact_drift(
+        read_table(spark, root, "sheet_fields"), read_table(spark, root, "sheet_cells"), facts
+    )
