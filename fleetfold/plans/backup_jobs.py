@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.operators import backups, catalog
-from fleetfold.session import work_dir
+from fleetfold.session import checkpoint, work_dir
 from fleetfold.sinks import write_line_files
 from fleetfold.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def backups_to_sheet(spark: SparkSession, root: str) -> DataFrame:
     fields = read_table(spark, root, "sheet_fields")
     cells = read_table(spark, root, "sheet_cells")
     facts = backups.collect_host_facts(_tree(spark, root))
-    added = catalog.attach_host_facts(fields, cells, facts).checkpoint(eager=True)
+    added = checkpoint(catalog.attach_host_facts(fields, cells, facts))
     rebuilt = cells.unionByName(added.select(*cells.columns))
     lines = render.export_matrix(fields, rebuilt)
     write_line_files(lines, work_dir(spark, "rebuilt_sheets"), ["sheet_id"], "row_pos")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfold.operators import factor, inventory, matrix, render, validate
-from fleetfold.session import work_dir
+from fleetfold.session import checkpoint, work_dir
 from fleetfold.sinks import write_line_files, write_text_files
 from fleetfold.sources.tables import read_table
 
@@ -81,14 +81,14 @@ def factor_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     checkpointed once to the shared checkpoint folder; the layers are written
     as a Parquet table partitioned by level and read back.
     """
-    settings = filled_settings(spark, root).checkpoint(eager=True)
+    settings = checkpoint(filled_settings(spark, root))
     layers = factor.factor_hierarchy(settings, matrix.field_names(_fields(spark, root)))
     return _write_layers(spark, layers, "layers")
 
 
 def factor_hierarchy_compat(spark: SparkSession, root: str) -> DataFrame:
     """The same job with the original tool's masking rules."""
-    settings = filled_settings(spark, root).checkpoint(eager=True)
+    settings = checkpoint(filled_settings(spark, root))
     layers = factor.factor_hierarchy_compat(settings, matrix.field_names(_fields(spark, root)))
     return _write_layers(spark, layers, "layers_compat")
 
@@ -129,7 +129,7 @@ def build_inventory(spark: SparkSession, root: str) -> DataFrame:
 def write_inventory_files(spark: SparkSession, root: str) -> DataFrame:
     """Render every sheet's market inventories and write them under the sheet's folder."""
     inv = inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
-    files = inventory.write_inventory_files(inv).checkpoint(eager=True)
+    files = checkpoint(inventory.write_inventory_files(inv))
     write_text_files(files, work_dir(spark, "inventories"), ["sheet_id", "path"])
     return files
 
@@ -137,13 +137,13 @@ def write_inventory_files(spark: SparkSession, root: str) -> DataFrame:
 def write_var_files(spark: SparkSession, root: str) -> DataFrame:
     """Factor every sheet and write one variable file per layer owner."""
     layers = factor_hierarchy(spark, root)
-    files = render.write_var_files(layers).checkpoint(eager=True)
+    files = checkpoint(render.write_var_files(layers))
     write_text_files(files, work_dir(spark, "var_files"), ["sheet_id", "path"])
     return files
 
 
 def export_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every sheet's field-by-host table as CSV lines, written one file per sheet."""
-    lines = render.export_matrix(_fields(spark, root), _cells(spark, root)).checkpoint(eager=True)
+    lines = checkpoint(render.export_matrix(_fields(spark, root), _cells(spark, root)))
     write_line_files(lines, work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
     return lines

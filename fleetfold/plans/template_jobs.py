@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfold.operators import documents, templates
-from fleetfold.session import work_dir
+from fleetfold.session import checkpoint, work_dir
 from fleetfold.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def merge_template_layers(spark: SparkSession, root: str) -> DataFrame:
 def update_field_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Append unknown template keys to each sheet's catalog and write it back per sheet."""
     fields = read_table(spark, root, "sheet_fields")
-    added = templates.update_field_catalog(_lines(spark, root), fields).checkpoint(eager=True)
+    added = checkpoint(templates.update_field_catalog(_lines(spark, root), fields))
     extended = fields.unionByName(
         added.select(
             "sheet_id",
@@ -51,7 +51,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 def flatten_templates(spark: SparkSession, root: str) -> DataFrame:
     """Leaf rows of every document; documents that do not parse are quarantined."""
     docs = _docs(spark, root)
-    parsed = documents.parse_documents(docs).checkpoint(eager=True)
+    parsed = checkpoint(documents.parse_documents(docs))
     documents.template_parse_errors(docs, parsed).write.mode("overwrite").parquet(
         work_dir(spark, "template_quarantine")
     )

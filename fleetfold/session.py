@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetfold"):
@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates read more than once; after a lost executor, work
+    restarts from the checkpoint instead of from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
