@@ -419,15 +419,21 @@ def extract_access_settings(
     return per_host.select(*HOST_KEYS, F.inline(F.array(*facts))).where("hit").select(*FACT_COLS)
 
 
-def collect_host_facts(tree: DataFrame) -> DataFrame:
+def collect_host_facts(
+    tree: DataFrame, detected: DataFrame | None = None, args: DataFrame | None = None
+) -> DataFrame:
     """All extracted facts per host, later stages overriding earlier ones.
 
     Stages in order: time zone, service settings, TLS paths, retention, access
     settings; then name, technology and the comma-joined role list in label
     order. The host key is the host name, as a backup folder names one host.
+    ``detected`` and ``args`` may be passed in when the caller has materialized
+    them, since every extractor reads them.
     """
-    detected = detect_roles(tree)
-    args = parse_process_args(tree)
+    if detected is None:
+        detected = detect_roles(tree)
+    if args is None:
+        args = parse_process_args(tree)
     detected_all = detected.unionByName(qams_roles(args, detected))
     staged = [
         extract_timezone(tree),

@@ -58,13 +58,21 @@ def extract_access_settings(spark: SparkSession, root: str) -> DataFrame:
     return backups.extract_access_settings(tree, detected)
 
 
+def host_facts(spark: SparkSession, root: str) -> DataFrame:
+    """All facts per backed-up host; roles and arguments are checkpointed once for the five extractors."""
+    tree = _tree(spark, root)
+    detected = checkpoint(backups.detect_roles(tree))
+    args = checkpoint(backups.parse_process_args(tree))
+    return backups.collect_host_facts(tree, detected, args)
+
+
 def collect_host_facts(spark: SparkSession, root: str) -> DataFrame:
-    return backups.collect_host_facts(_tree(spark, root))
+    return host_facts(spark, root)
 
 
 def attach_host_facts(spark: SparkSession, root: str) -> DataFrame:
     """Hosts found in each site's backups, added to its sheet as new host columns."""
-    facts = backups.collect_host_facts(_tree(spark, root))
+    facts = checkpoint(host_facts(spark, root))
     return catalog.attach_host_facts(
         read_table(spark, root, "sheet_fields"), read_table(spark, root, "sheet_cells"), facts
     )
@@ -76,7 +84,7 @@ def backups_to_sheet(spark: SparkSession, root: str) -> DataFrame:
 
     fields = read_table(spark, root, "sheet_fields")
     cells = read_table(spark, root, "sheet_cells")
-    facts = backups.collect_host_facts(_tree(spark, root))
+    facts = checkpoint(host_facts(spark, root))
     added = checkpoint(catalog.attach_host_facts(fields, cells, facts))
     rebuilt = cells.unionByName(added.select(*cells.columns))
     lines = render.export_matrix(fields, rebuilt)
@@ -86,7 +94,7 @@ def backups_to_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_drift(spark: SparkSession, root: str) -> DataFrame:
     """Backed-up facts that disagree with, or are missing from, the host's sheet cells."""
-    facts = backups.collect_host_facts(_tree(spark, root))
+    facts = checkpoint(host_facts(spark, root))
     return catalog.fact_drift(
         read_table(spark, root, "sheet_fields"), read_table(spark, root, "sheet_cells"), facts
     )
