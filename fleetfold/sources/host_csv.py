@@ -49,10 +49,9 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_host_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Whole CSV files below ``path`` as (source, text) rows."""
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
+        spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("text"))
     )
 
