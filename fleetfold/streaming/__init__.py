@@ -2,15 +2,17 @@
 
 Each job reads a folder of files as a stream, keeps what it must remember in
 Spark's state store (the deciding poll per stack, the session ids already
-counted, the workbook keys already processed) and publishes a table with
-``foreachBatch``. A batch writes a new table version named by its batch id and
-skips a version that already exists, so a batch replayed after a failure writes
-nothing twice; the stream checkpoint makes a restart resume where it stopped.
+counted, the workbook keys already processed) and publishes a keyed table with
+``foreachBatch`` as a change log (:class:`ChangeLogTable`): a batch appends only
+its changed keys, under a folder named by its batch id that is never rewritten,
+so a batch replayed after a failure writes nothing twice; the stream checkpoint
+makes a restart resume where it stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,52 +26,74 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the complete versions of a versioned table, ascending."""
-    fs, p = _fs(spark, table_dir)
+def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the complete ``<prefix><id>`` sub-folders of ``folder``, ascending."""
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix) and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    return f"{table_dir}/v={versions[-1]}" if versions else None
+class ChangeLogTable:
+    """A keyed table published by a stream as a change log with periodic compaction.
 
-
-def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The newest complete version of a versioned table (empty when none)."""
-    path = latest_version(spark, table_dir)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def upsert_version(
-    spark: SparkSession,
-    table_dir: str,
-    batch_id: int,
-    changed: DataFrame,
-    keys: list[str],
-    schema,
-) -> None:
-    """Write version ``batch_id``: the previous version with ``changed`` rows replacing theirs.
-
-    Skipped when that version is already complete (a replayed batch).
+    Batch ``b`` appends only the rows whose keys changed to ``changes/batch=b``;
+    every ``compact_every`` batches the latest row per key is written once to
+    ``snapshot/v=b``. Readers take the newest snapshot plus later changes and
+    keep the latest row per key (a partial aggregate). A folder that is already
+    complete is never rewritten, so a batch replayed after a failure is a no-op.
     """
-    target = f"{table_dir}/v={batch_id}"
-    if _exists(spark, f"{target}/_SUCCESS"):
-        return
-    prev = latest_version(spark, table_dir, before=batch_id)
-    changed = changed.select(*[f.name for f in schema.fields])
-    if prev is None:
-        merged = changed
-    else:
-        old = spark.read.schema(schema).parquet(prev)
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(target)
+
+    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], schema, compact_every: int = 20):
+        self.spark = spark
+        self.dir = table_dir.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def _read(self, path: str) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        return self.spark.read.parquet(path).select(*cols, F.col("_batch"))
+
+    def _latest(self, upto: int | None = None) -> DataFrame:
+        snaps = [v for v in _complete(self.spark, f"{self.dir}/snapshot", "v=") if upto is None or v <= upto]
+        base = snaps[-1] if snaps else -1
+        changes = [
+            b
+            for b in _complete(self.spark, f"{self.dir}/changes", "batch=")
+            if b > base and (upto is None or b <= upto)
+        ]
+        parts = [self._read(f"{self.dir}/snapshot/v={base}")] if snaps else []
+        parts += [self._read(f"{self.dir}/changes/batch={b}") for b in changes]
+        cols = [f.name for f in self.schema.fields]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema).withColumn("_batch", F.lit(0).cast("long"))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        values = [c for c in cols if c not in self.keys]
+        row = F.struct(*values, "_batch")
+        latest = union.groupBy(*self.keys).agg(F.max_by(row, F.col("_batch")).alias("_r"))
+        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values], F.col("_r._batch").alias("_batch"))
+
+    def apply(self, batch_id: int, changed: DataFrame) -> None:
+        """Append one batch's changed rows, then compact when due."""
+        target = f"{self.dir}/changes/batch={batch_id}"
+        if not _exists(self.spark, f"{target}/_SUCCESS"):
+            cols = [f.name for f in self.schema.fields]
+            changed.select(*cols).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
+                "overwrite"
+            ).parquet(target)
+        snap = f"{self.dir}/snapshot/v={batch_id}"
+        if batch_id % self.compact_every == self.compact_every - 1 and not _exists(self.spark, f"{snap}/_SUCCESS"):
+            self._latest(upto=batch_id).write.mode("overwrite").parquet(snap)
+
+    def read(self) -> DataFrame:
+        """The current table: the latest row per key."""
+        cols = [f.name for f in self.schema.fields]
+        return self._latest().select(*cols)

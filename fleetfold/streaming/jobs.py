@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from fleetfold.functions import to_number
 from fleetfold.operators import stacks
 from fleetfold.sources.tables import SCHEMAS
-from fleetfold.streaming import read_latest, upsert_version
+from fleetfold.streaming import ChangeLogTable
 
 STACK_STATE = T.StructType(
     [
@@ -103,15 +103,17 @@ def run_current_stacks(
     latest = polls.groupBy("stack_id").agg(F.max_by(row, F.struct("observed_at", "seq")).alias("r"))
     changed = latest.select("stack_id", "r.*")
 
+    table = ChangeLogTable(spark, table_dir, ["stack_id"], STACK_STATE)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table_dir, batch_id, batch, ["stack_id"], STACK_STATE)
+        table.apply(batch_id, batch)
 
     _run(changed.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def current_stacks_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published current-stack table: deleted stacks removed."""
-    state = read_latest(spark, table_dir, STACK_STATE)
+    state = ChangeLogTable(spark, table_dir, ["stack_id"], STACK_STATE).read()
     return state.where(F.col("stack_status") != stacks.DELETED).select(
         "stack_id",
         stacks.stack_name().alias("stack_name"),
@@ -149,14 +151,16 @@ def run_session_rollup(
         F.sum(F.coalesce(to_number("bearers"), F.lit(0.0))).alias("bearers"),
     )
 
+    table = ChangeLogTable(spark, table_dir, ["subscriber"], ROLLUP)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table_dir, batch_id, batch, ["subscriber"], ROLLUP)
+        table.apply(batch_id, batch)
 
     _run(rollup.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def rollup_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, ROLLUP).orderBy("subscriber")
+    return ChangeLogTable(spark, table_dir, ["subscriber"], ROLLUP).read().orderBy("subscriber")
 
 
 WORKBOOK_SUFFIX = r"\.xlsx?$"
@@ -192,13 +196,15 @@ def run_uploads(
         .select("object_key", "sheet_id", "bucket", "event_time", upload_out_dir().alias("out_dir"))
     )
 
+    table = ChangeLogTable(spark, table_dir, ["object_key"], UPLOADS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if process_batch is not None:
             process_batch(batch, batch_id)
-        upsert_version(spark, table_dir, batch_id, batch, ["object_key"], UPLOADS)
+        table.apply(batch_id, batch)
 
     _run(new.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
 
 
 def uploads_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, UPLOADS)
+    return ChangeLogTable(spark, table_dir, ["object_key"], UPLOADS).read()

@@ -44,3 +44,21 @@ def test_session_rollup_stream_counts_each_session_once(spark, sf001):
     streams.run_session_rollup(spark, src, f"{base}/rollup", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True)
     got = streams.rollup_table(spark, f"{base}/rollup")
     assert _rows(got) == _rows(records.session_rollup(recs))
+
+
+def test_change_log_table_compacts_and_ignores_replays(spark):
+    from pyspark.sql import types as T
+
+    from fleetfold.streaming import ChangeLogTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = ChangeLogTable(spark, tempfile.mkdtemp(prefix="log-test-"), ["k"], schema, compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4), ("c", 4)], [("a", 5)]]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        table.apply(batch_id, spark.createDataFrame(rows, schema))
+        expected.update(dict(rows))
+        assert dict(tuple(r) for r in table.read().collect()) == expected
+    # Replaying an old batch with other rows changes nothing.
+    table.apply(1, spark.createDataFrame([("a", 99)], schema))
+    assert dict(tuple(r) for r in table.read().collect()) == expected
