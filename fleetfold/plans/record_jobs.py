@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetfold.operators import records, stacks
 from fleetfold.session import work_dir
@@ -16,13 +17,19 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 def load_session_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed, de-duplicated sessions; rows with a non-numeric bearer text are quarantined.
 
-    The typed table is written once and read back, so the quarantine and the
-    result share one pass over the records.
+    The typed table is written once, partitioned by the file's date so readers
+    of a time range prune whole folders, and read back, so the quarantine and
+    the result share one pass over the records.
     """
     loaded = records.load_session_records(_records(spark, root))
     out = work_dir(spark, "sessions")
-    loaded.write.mode("overwrite").parquet(f"{out}/sessions")
-    typed = spark.read.parquet(f"{out}/sessions")
+    (
+        loaded.withColumn("file_date", F.to_date("file_hour"))
+        .write.mode("overwrite")
+        .partitionBy("file_date")
+        .parquet(f"{out}/sessions")
+    )
+    typed = spark.read.parquet(f"{out}/sessions").select(*loaded.columns)
     records.bad_bearers(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return typed
 

@@ -8,10 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetfold"):
-    """A session with adaptive execution on; used by tests and local runs."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetfold", driver_memory: str = "4g"
+):
+    """A session with adaptive execution on; used by tests and local runs.
+
+    In local mode the driver is also the only executor, so it gets more than the
+    1 GB default heap.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
