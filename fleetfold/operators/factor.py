@@ -37,21 +37,39 @@ def _contains_host(value="value", host="host"):
     return F.coalesce(F.contains(F.col(value), F.col(host)), F.lit(False))
 
 
-def market_stats(settings: DataFrame, value: str = "value") -> DataFrame:
-    """Per (sheet, market, field): the counts and extremes every rule is judged on."""
+def cell_groups(settings: DataFrame, value: str = "value") -> DataFrame:
+    """The one pass over the cells: hosts per (sheet, market, field, value, templated value).
+
+    Every buffer is fixed-width (counts, flags, a position), so Spark uses hash
+    aggregation with map-side combining; all rules are then judged on these
+    groups, which are at most as many as the cells and usually far fewer.
+    """
     v = F.col(value)
     tv = F.replace(v, F.col("host"), F.lit(PLACEHOLDER))
-    return settings.groupBy("sheet_id", "market", "field_pos").agg(
-        F.count(F.lit(1)).alias("n_hosts"),
-        F.count(v).alias("n_values"),
-        F.min(v).alias("v_min"),
-        F.max(v).alias("v_max"),
-        F.bool_and(_contains_host(value)).alias("t_ok"),
-        F.min(tv).alias("t_min"),
-        F.max(tv).alias("t_max"),
-        F.bool_and(_key_prefix_ok(value)).alias("k_ok"),
+    return settings.groupBy(
+        "sheet_id", "market", "field_pos", v.alias("value"), tv.alias("tv")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bool_and(_contains_host(value)).alias("all_contain"),
+        F.bool_and(_key_prefix_ok(value)).alias("all_prefix"),
         F.min("host_pos").alias("first_pos"),
-        F.min_by(tv, F.col("host_pos")).alias("k_first"),
+    )
+
+
+def market_stats(settings: DataFrame, value: str = "value", groups: DataFrame | None = None) -> DataFrame:
+    """Per (sheet, market, field): the counts and extremes every rule is judged on."""
+    g = cell_groups(settings, value) if groups is None else groups
+    return g.groupBy("sheet_id", "market", "field_pos").agg(
+        F.sum("n").alias("n_hosts"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("n_values"),
+        F.min("value").alias("v_min"),
+        F.max("value").alias("v_max"),
+        F.bool_and("all_contain").alias("t_ok"),
+        F.min("tv").alias("t_min"),
+        F.max("tv").alias("t_max"),
+        F.bool_and("all_prefix").alias("k_ok"),
+        F.min("first_pos").alias("first_pos"),
+        F.min_by("tv", F.col("first_pos")).alias("k_first"),
     )
 
 
@@ -71,11 +89,10 @@ def roll_up_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def market_votes(settings: DataFrame, value: str = "value") -> DataFrame:
+def market_votes(settings: DataFrame, value: str = "value", groups: DataFrame | None = None) -> DataFrame:
     """Host count per (sheet, market, field, value); all nulls form one value."""
-    return settings.groupBy("sheet_id", "market", "field_pos", F.col(value).alias("value")).agg(
-        F.count(F.lit(1)).alias("votes")
-    )
+    g = cell_groups(settings, value) if groups is None else groups
+    return g.groupBy("sheet_id", "market", "field_pos", "value").agg(F.sum("n").alias("votes"))
 
 
 def top_vote(votes: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,8 +131,9 @@ def judge(stats: DataFrame) -> DataFrame:
 
 def group_levels(settings: DataFrame, value: str = "value"):
     """(market statistics with majority, sheet statistics with majority)."""
-    stats = market_stats(settings, value)
-    votes = market_votes(settings, value)
+    groups = cell_groups(settings, value)
+    stats = market_stats(settings, value, groups)
+    votes = market_votes(settings, value, groups)
     m = _with_majority(stats, votes, ["sheet_id", "market", "field_pos"])
     g_votes = votes.groupBy("sheet_id", "field_pos", "value").agg(F.sum("votes").alias("votes"))
     g = _with_majority(roll_up_stats(stats), g_votes, ["sheet_id", "field_pos"])
@@ -307,8 +325,9 @@ def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
         )
 
     # Sheet level on the filled cells.
-    stats = market_stats(settings)
-    votes = market_votes(settings)
+    groups = cell_groups(settings)
+    stats = market_stats(settings, groups=groups)
+    votes = market_votes(settings, groups=groups)
     g_votes = votes.groupBy("sheet_id", "field_pos", "value").agg(F.sum("votes").alias("votes"))
     g = rules(_with_majority(roll_up_stats(stats), g_votes, ["sheet_id", "field_pos"]))
     g_rows = g.where(F.col("rule").isNotNull()).select(
@@ -333,8 +352,9 @@ def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
         F.when(F.col("g_has_maj") & (F.col("value") == F.col("g_maj")), F.lit(None).cast("string"))
         .otherwise(F.col("value")),
     )
-    m_stats = market_stats(s, "masked")
-    m_votes = market_votes(s, "masked")
+    m_groups = cell_groups(s, "masked")
+    m_stats = market_stats(s, "masked", m_groups)
+    m_votes = market_votes(s, "masked", m_groups)
     m = rules(_with_majority(m_stats, m_votes, ["sheet_id", "market", "field_pos"]))
     m_rows = m.where(F.col("result").isNotNull()).select(
         "sheet_id",
