@@ -171,12 +171,11 @@ def fill_scoped_defaults(fields: DataFrame, cells: DataFrame, with_market: bool
     settings = normalize_values(cells.where(F.col("field_pos") >= FIRST_SETTING_POS))
     meta = matrix_fields(fields).select("sheet_id", "field_pos", "scope", "default_value")
     meta = meta.dropDuplicates(["sheet_id", "field_pos"])
-    prof = host_profile(cells)
-    suffixes = sheet_role_suffixes(cells)
-    joined = (
-        settings.join(meta, ["sheet_id", "field_pos"], "left")
-        .join(prof, ["sheet_id", "host_pos"], "left")
-        .join(suffixes, ["sheet_id"], "left")
+    # The sheet's role suffixes ride on the (small) host profile, so the cells
+    # are shuffled for two joins only: by host, then by field.
+    prof = host_profile(cells).join(sheet_role_suffixes(cells), ["sheet_id"], "left")
+    joined = settings.join(prof, ["sheet_id", "host_pos"], "left").join(
+        meta, ["sheet_id", "field_pos"], "left"
     )
     scope = F.coalesce(F.col("scope"), F.array(F.lit("all")))
     sheet_suffixes = F.coalesce(F.col("sheet_suffixes"), F.array().cast("array<string>"))
