@@ -33,14 +33,16 @@ def inventory_hosts(cells: DataFrame) -> DataFrame:
     )
 
 
-def group_hierarchy(cells: DataFrame) -> DataFrame:
+def group_hierarchy(cells: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
     """Market sections, or ``<market>:children`` over submarket sections.
 
     A sheet uses submarket sections as soon as any of its hosts has one; hosts
     without a submarket then sit directly under their market. Submarkets are
-    grouped within their own market.
+    grouped within their own market. ``hosts`` (from :func:`inventory_hosts`)
+    may be passed in when the caller already has it.
     """
-    hosts = inventory_hosts(cells)
+    if hosts is None:
+        hosts = inventory_hosts(cells)
     has_sub = hosts.groupBy("sheet_id").agg(F.bool_or(F.col("submarket").isNotNull()).alias("has_sub"))
     h = hosts.where(F.col("market").isNotNull()).join(has_sub, "sheet_id")
     flat = h.where(~F.col("has_sub") | F.col("submarket").isNull()).select(
@@ -77,14 +79,15 @@ def inventory_template_sections(template_lines: DataFrame) -> DataFrame:
 
 def build_inventory(cells: DataFrame, template_lines: DataFrame) -> DataFrame:
     """Per sheet and market: template sections, hosts under upper-cased roles, groups."""
-    hosts = inventory_hosts(cells).where(F.col("market").isNotNull())
+    all_hosts = inventory_hosts(cells)
+    hosts = all_hosts.where(F.col("market").isNotNull())
     markets = hosts.select("sheet_id", "market").distinct()
     tmpl = inventory_template_sections(template_lines).join(markets, "sheet_id")
     roles = explode_roles(cells).select("sheet_id", "host_pos", "role")
     by_role = roles.join(hosts, ["sheet_id", "host_pos"]).select(
         "sheet_id", "market", F.upper("role").alias("section"), "member"
     )
-    groups = group_hierarchy(cells)
+    groups = group_hierarchy(cells, all_hosts)
     return (
         tmpl.select("sheet_id", "market", "section", "member")
         .unionByName(by_role)
