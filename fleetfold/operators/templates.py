@@ -3,7 +3,7 @@
 Lines arrive as (file_path, line_no, line), either from a table or from
 :func:`fleetfold.sources.text.read_text_lines`. Parsing is per line with
 built-in expressions; the only per-file step (carrying the current INI section
-forward) is a window over one file's lines.
+forward) is a blocked scan, so a very long file is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfold.functions import strip_ws
+from fleetfold.operators.ordered import carry_forward
 
 
 def scan_kv_templates(lines: DataFrame) -> DataFrame:
@@ -49,15 +50,12 @@ def scan_inventory_templates(lines: DataFrame) -> DataFrame:
     )
     header = F.regexp_extract("text", r"^\[(.*)\]$", 1)
     is_header = F.col("text").rlike(r"^\[.*\]$")
-    w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    tagged = ini.select(
-        "file_path",
+    tagged = carry_forward(
+        ini.withColumn("is_header", is_header),
+        ["file_path"],
         "line_no",
-        "text",
-        is_header.alias("is_header"),
-        F.last(F.when(is_header, header), ignorenulls=True).over(w).alias("section"),
+        F.when(F.col("is_header"), header),
+        "section",
     ).where(F.col("section").isNotNull())
     body = tagged.where(~F.col("is_header"))
     delim = F.regexp_extract("text", r"^[^=:]*([=:])", 1)

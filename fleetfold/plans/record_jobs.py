@@ -19,12 +19,16 @@ def load_session_records(spark: SparkSession, root: str) -> DataFrame:
 
     The typed table is written once, partitioned by the file's date so readers
     of a time range prune whole folders, and read back, so the quarantine and
-    the result share one pass over the records.
+    the result share one pass over the records. Rows are range-partitioned on
+    (date, session) before the write: each task holds a few consecutive dates,
+    so a date gets a handful of files instead of one per task, and a busy date
+    is still split over several tasks.
     """
     loaded = records.load_session_records(_records(spark, root))
     out = work_dir(spark, "sessions")
     (
         loaded.withColumn("file_date", F.to_date("file_hour"))
+        .repartitionByRange("file_date", "session_id")
         .write.mode("overwrite")
         .partitionBy("file_date")
         .parquet(f"{out}/sessions")
