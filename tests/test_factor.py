@@ -115,3 +115,69 @@ def test_layers_key_is_unique(spark, sf001):
     layers = settings_jobs.factor_hierarchy(spark, sf001).toPandas()
     key = ["sheet_id", "level", "owner", "host_pos", "field_pos"]
     assert not layers.duplicated(key).any()
+
+
+def _spark_replace(value, host):
+    """Every occurrence of the host's name replaced; an empty name changes nothing."""
+    return value.replace(host, T) if host else value
+
+
+def _judge(hosts):
+    """(rule, value) of one group of (host, value) pairs, first matching rule."""
+    values = [v for _, v in hosts]
+    if all(v is not None and h in v for h, v in hosts):
+        texts = {_spark_replace(v, h) for h, v in hosts}
+        if len(texts) == 1:
+            return "template", texts.pop()
+    distinct = {v for v in values if v is not None}
+    if len(distinct) == 1:
+        return "unanimous", distinct.pop()
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    top = max(counts.items(), key=lambda kv: kv[1])
+    if 2 * top[1] > len(values):
+        return "majority", top[0]
+    return "none", None
+
+
+def _brute_force_layers(cells, names):
+    """Global, market and host rows, judged group by group in plain Python."""
+    rows = set()
+    by_field = {}
+    for r in cells:
+        by_field.setdefault((r["sheet_id"], r["field_pos"]), []).append(r)
+    for (sheet, pos), group in by_field.items():
+        field = names.get((sheet, pos))
+        rule, value = _judge([(r["host"], r["value"]) for r in group])
+        rows.add((sheet, "global", "all", None, pos, field, value, rule))
+        if rule in ("template", "unanimous"):
+            continue
+        markets = {}
+        for r in group:
+            markets.setdefault(r["market"], []).append(r)
+        for market, members in markets.items():
+            m_rule, m_value = _judge([(r["host"], r["value"]) for r in members])
+            inherited = value
+            if m_value is not None and m_value != value:
+                rows.add((sheet, "market", market, None, pos, field, m_value, m_rule))
+                inherited = m_value
+            if m_rule in ("template", "unanimous"):
+                continue
+            for r in members:
+                h_rule, h_value = _judge([(r["host"], r["value"])])
+                if h_value is not None and h_value != inherited:
+                    rows.add((sheet, "host", r["host"], r["host_pos"], pos, field, h_value, h_rule))
+    return rows
+
+
+def test_lossless_matches_brute_force(spark, sf001, odd_dir):
+    from fleetfold.operators import matrix
+
+    for root in (sf001, odd_dir):
+        cells = [r.asDict() for r in settings_jobs.filled_settings(spark, root).collect()]
+        fields = settings_jobs._fields(spark, root)
+        names = {(r.sheet_id, r.field_pos): r.field for r in matrix.field_names(fields).collect()}
+        got = {tuple(r) for r in settings_jobs.factor_hierarchy(spark, root).collect()}
+        want = _brute_force_layers(cells, names)
+        assert got == want, (sorted(got - want, key=str)[:5], sorted(want - got, key=str)[:5])
