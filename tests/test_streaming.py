@@ -62,3 +62,30 @@ def test_change_log_table_compacts_and_ignores_replays(spark):
     # Replaying an old batch with other rows changes nothing.
     table.apply(1, spark.createDataFrame([("a", 99)], schema))
     assert dict(tuple(r) for r in table.read().collect()) == expected
+
+
+def test_upload_stream_handles_each_workbook_once_across_restarts(spark, sf001, odd_dir):
+    from fleetfold.plans.upload_jobs import workbook_uploads
+
+    for root in (sf001, odd_dir):
+        ups = spark.read.parquet(f"{root}/uploads.parquet")
+        base = tempfile.mkdtemp(prefix="stream-test-")
+        src, seen = f"{base}/src", f"{base}/seen"
+        parts = ups.withColumn("_k", F.rand(11)).withColumn("_p", (F.col("_k") * 4).cast("int"))
+        parts = parts.unionByName(parts.where(F.col("_k") < 0.1))
+
+        def record(batch, batch_id):
+            batch.select("object_key", F.lit(batch_id).alias("batch")).write.mode("append").parquet(seen)
+
+        # Half of the notification files arrive, the stream stops; the rest arrive, it resumes.
+        for arriving in ((0, 1), (2, 3)):
+            for p in arriving:
+                parts.where(F.col("_p") == p).drop("_k", "_p").coalesce(1).write.parquet(f"{src}/part{p}")
+            streams.run_uploads(
+                spark, src, f"{base}/registry", f"{base}/ckpt", record, glob="*.parquet", max_files=1, recursive=True
+            )
+        handled = spark.read.parquet(seen).groupBy("object_key").count()
+        assert handled.where("count <> 1").count() == 0
+        want = workbook_uploads(ups)
+        assert _rows(handled.select("object_key")) == _rows(want.select("object_key"))
+        assert _rows(streams.uploads_table(spark, f"{base}/registry")) == _rows(want)
