@@ -138,3 +138,39 @@ def test_real_documents_parse_in_both_forms(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/template_docs.parquet")
     parsed_ids = flat.select("doc_id").distinct().count()
     assert parsed_ids + errors.count() >= docs.count() - docs.where("body = ''").count()
+
+
+def _brute_force_types(docs):
+    """Resource type counts and unreadable documents, walking each parsed document in Python."""
+    counts, errors = {}, set()
+    for d in docs:
+        doc = documents.parse_document(d.body, d.format)
+        if doc is None:
+            errors.add(d.doc_id)
+            continue
+        resources = doc.get("Resources")
+        if not isinstance(resources, dict):
+            continue
+        for entry in resources.values():
+            t = entry.get("Type") if isinstance(entry, dict) else None
+            if not isinstance(t, str):
+                continue
+            parts = t.split("::")
+            if len(parts) == 3:
+                service = parts[1].lower()
+                key = (d.doc_id, "awslambda" if service == "lambda" else service, parts[2])
+            else:
+                key = (d.doc_id, "", t)
+            counts[key] = counts.get(key, 0) + 1
+    return counts, errors
+
+
+def test_resource_types_and_errors_match_brute_force(spark, sf001, odd_dir):
+    from fleetfold.plans import template_jobs
+
+    for root in (sf001, odd_dir):
+        docs = spark.read.parquet(f"{root}/template_docs.parquet").collect()
+        counts, errors = _brute_force_types(docs)
+        got = {(r.doc_id, r.service, r.kind): r.n_resources for r in template_jobs.resource_types(spark, root).collect()}
+        assert got == counts
+        assert {r.doc_id for r in template_jobs.template_parse_errors(spark, root).collect()} == errors
