@@ -174,3 +174,88 @@ def test_resource_types_and_errors_match_brute_force(spark, sf001, odd_dir):
         got = {(r.doc_id, r.service, r.kind): r.n_resources for r in template_jobs.resource_types(spark, root).collect()}
         assert got == counts
         assert {r.doc_id for r in template_jobs.template_parse_errors(spark, root).collect()} == errors
+
+
+def _scalar_text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return json.dumps(v)
+    return str(v)
+
+
+def _walk_leaves(node, path):
+    if isinstance(node, dict):
+        for k, v in node.items():
+            yield from _walk_leaves(v, path + [k if isinstance(k, str) else _scalar_text(k)])
+    elif isinstance(node, list):
+        for i, v in enumerate(node):
+            yield from _walk_leaves(v, path + [str(i)])
+    else:
+        yield ".".join(path), _scalar_text(node)
+
+
+def _walk_refs(node, section, top):
+    """(kind, target) of every reference below one entry, at any depth."""
+    if isinstance(node, list):
+        for v in node:
+            yield from _walk_refs(v, section, False)
+    elif isinstance(node, dict):
+        for k, v in node.items():
+            if k == "Ref" and isinstance(v, str):
+                yield "Ref", v
+            if k == "Fn::GetAtt" and isinstance(v, str):
+                yield "GetAtt", v.split(".")[0]
+            if k == "Fn::GetAtt" and isinstance(v, list) and v and isinstance(v[0], str):
+                yield "GetAtt", v[0]
+            if k == "Fn::If" and isinstance(v, list) and v and isinstance(v[0], str):
+                yield "If", v[0]
+            if k == "Condition" and isinstance(v, str) and section in ("Resources", "Outputs"):
+                yield "Condition", v
+            if k == "DependsOn" and top and section == "Resources":
+                for t in v if isinstance(v, list) else [v]:
+                    if isinstance(t, str):
+                        yield "DependsOn", t
+            yield from _walk_refs(v, section, False)
+
+
+def _brute_force_walk(docs):
+    leaves, refs = set(), set()
+    for d in docs:
+        doc = documents.parse_document(d.body, d.format)
+        if doc is None:
+            continue
+        declared = set()
+        for s in ("Parameters", "Resources", "Conditions"):
+            if isinstance(doc.get(s), dict):
+                declared |= set(doc[s])
+        for section, body in doc.items():
+            if isinstance(body, dict):
+                for name, entry in body.items():
+                    for path, value in _walk_leaves(entry, []):
+                        leaves.add((d.doc_id, section, name, path, value))
+                    for kind, target in _walk_refs(entry, section, True):
+                        ok = target in declared or target.startswith("AWS::")
+                        refs.add((d.doc_id, section, name, kind, target, ok))
+            elif isinstance(body, list):
+                for path, value in _walk_leaves(body, []):
+                    leaves.add((d.doc_id, section, None, path, value))
+            elif body is not None:
+                leaves.add((d.doc_id, section, None, "", _scalar_text(body)))
+    return leaves, refs
+
+
+def test_flatten_and_references_match_brute_force(spark, sf001, odd_dir):
+    from fleetfold.plans import template_jobs
+
+    for root in (sf001, odd_dir):
+        docs = spark.read.parquet(f"{root}/template_docs.parquet").collect()
+        leaves, refs = _brute_force_walk(docs)
+        flat = template_jobs.flatten_templates(spark, root).collect()
+        assert len(flat) == len(leaves)
+        assert {tuple(r) for r in flat} == leaves
+        got = template_jobs.template_references(spark, root).collect()
+        assert len(got) == len(refs)
+        assert {tuple(r) for r in got} == refs
