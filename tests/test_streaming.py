@@ -20,13 +20,30 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_current_stacks_stream_with_restart(spark, sf001):
+def test_current_stacks_stream_with_restart(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        events = spark.read.parquet(f"{root}/stack_events.parquet")
+        base = tempfile.mkdtemp(prefix="stream-test-")
+        src = f"{base}/src"
+        _split(events, src, 4, seed=3)
+        # Each run stops after the files present; runs after a restart resume.
+        for _ in range(2):
+            streams.run_current_stacks(
+                spark, src, f"{base}/state", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True
+            )
+        got = streams.current_stacks_table(spark, f"{base}/state")
+        assert _rows(got) == _rows(stacks.current_stacks(events))
+
+
+def test_current_stacks_stream_resumes_as_polls_arrive(spark, sf001):
     events = spark.read.parquet(f"{sf001}/stack_events.parquet")
     base = tempfile.mkdtemp(prefix="stream-test-")
-    src = f"{base}/src"
-    _split(events, src, 4, seed=3)
-    # Each run stops after the files present; runs after a restart resume.
-    for _ in range(2):
+    staged, src = f"{base}/staged", f"{base}/src"
+    _split(events, staged, 4, seed=9)
+    # Polls arrive in two waves, in random order; the stream stops after each wave.
+    for wave in ((0, 2), (1, 3)):
+        for p in wave:
+            spark.read.parquet(f"{staged}/part{p}").coalesce(1).write.parquet(f"{src}/part{p}")
         streams.run_current_stacks(
             spark, src, f"{base}/state", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True
         )
@@ -34,16 +51,21 @@ def test_current_stacks_stream_with_restart(spark, sf001):
     assert _rows(got) == _rows(stacks.current_stacks(events))
 
 
-def test_session_rollup_stream_counts_each_session_once(spark, sf001):
-    recs = spark.read.parquet(f"{sf001}/session_records.parquet")
-    base = tempfile.mkdtemp(prefix="stream-test-")
-    src = f"{base}/src"
-    _split(recs, src, 3, seed=5)
-    streams.run_session_rollup(spark, src, f"{base}/rollup", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True)
-    # A restart with nothing new changes nothing.
-    streams.run_session_rollup(spark, src, f"{base}/rollup", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True)
-    got = streams.rollup_table(spark, f"{base}/rollup")
-    assert _rows(got) == _rows(records.session_rollup(recs))
+def test_session_rollup_stream_counts_each_session_once(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        recs = spark.read.parquet(f"{root}/session_records.parquet")
+        base = tempfile.mkdtemp(prefix="stream-test-")
+        src = f"{base}/src"
+        _split(recs, src, 3, seed=5)
+        streams.run_session_rollup(
+            spark, src, f"{base}/rollup", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True
+        )
+        # A restart with nothing new changes nothing.
+        streams.run_session_rollup(
+            spark, src, f"{base}/rollup", f"{base}/ckpt", glob="*.parquet", max_files=1, recursive=True
+        )
+        got = streams.rollup_table(spark, f"{base}/rollup")
+        assert _rows(got) == _rows(records.session_rollup(recs))
 
 
 def test_change_log_table_compacts_and_ignores_replays(spark):
