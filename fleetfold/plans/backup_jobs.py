@@ -18,6 +18,20 @@ def scan_backup_tree(spark: SparkSession, root: str) -> DataFrame:
     return _tree(spark, root)
 
 
+def stored_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed backup tree, written once to the shared folder partitioned by backup file.
+
+    Each extractor reads one or two of the four files. Read from the source
+    table, every extractor would scan all backup lines again (a filter on the
+    path's ending cannot skip Parquet row groups); stored by file, each reads
+    only its own partition, and the stored tree also cuts the lineage.
+    """
+    tree = _tree(spark, root)
+    out = work_dir(spark, "backup_tree")
+    tree.write.mode("overwrite").partitionBy("file").parquet(out)
+    return spark.read.schema(tree.schema).parquet(out).select(*tree.columns)
+
+
 def distinct_matching_lines(spark: SparkSession, root: str, pattern: str = "zoneinfo") -> DataFrame:
     return backups.distinct_matching_lines(read_table(spark, root, "backup_lines"), pattern)
 
@@ -35,24 +49,24 @@ def parse_process_args(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_tls_paths(spark: SparkSession, root: str) -> DataFrame:
-    tree = _tree(spark, root)
+    tree = stored_tree(spark, root)
     return backups.extract_tls_paths(backups.parse_process_args(tree), backups.detect_roles(tree))
 
 
 def extract_retention(spark: SparkSession, root: str) -> DataFrame:
-    tree = _tree(spark, root)
+    tree = stored_tree(spark, root)
     return backups.extract_retention(tree, backups.detect_roles(tree))
 
 
 def extract_service_settings(spark: SparkSession, root: str) -> DataFrame:
-    tree = _tree(spark, root)
+    tree = stored_tree(spark, root)
     return backups.extract_service_settings(
         tree, backups.parse_process_args(tree), backups.detect_roles(tree)
     )
 
 
 def extract_access_settings(spark: SparkSession, root: str) -> DataFrame:
-    tree = _tree(spark, root)
+    tree = stored_tree(spark, root)
     detected = backups.detect_roles(tree)
     detected = detected.unionByName(backups.qams_roles(backups.parse_process_args(tree), detected))
     return backups.extract_access_settings(tree, detected)
@@ -60,7 +74,7 @@ def extract_access_settings(spark: SparkSession, root: str) -> DataFrame:
 
 def host_facts(spark: SparkSession, root: str) -> DataFrame:
     """All facts per backed-up host; roles and arguments are checkpointed once for the five extractors."""
-    tree = _tree(spark, root)
+    tree = stored_tree(spark, root)
     detected = checkpoint(backups.detect_roles(tree))
     args = checkpoint(backups.parse_process_args(tree))
     return backups.collect_host_facts(tree, detected, args)
