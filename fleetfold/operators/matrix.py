@@ -138,17 +138,15 @@ def host_profile(cells: DataFrame) -> DataFrame:
     )
 
 
-def sheet_role_suffixes(cells: DataFrame) -> DataFrame:
+def sheet_role_suffixes(profile: DataFrame) -> DataFrame:
     """Per sheet, the set of role suffixes held by any of its hosts.
 
-    The set is bounded by the role vocabulary, not by the host count, and
-    ``collect_set`` combines map-side.
+    Taken from the host profile (one row per host), so the cells are not read
+    again. The set is bounded by the role vocabulary, not by the host count,
+    and ``collect_set`` combines map-side.
     """
-    return (
-        explode_roles(cells)
-        .groupBy("sheet_id")
-        .agg(F.collect_set("role_suffix").alias("sheet_suffixes"))
-    )
+    roles = profile.select("sheet_id", F.explode("roles").alias("role"))
+    return roles.groupBy("sheet_id").agg(F.collect_set(role_suffix("role")).alias("sheet_suffixes"))
 
 
 def scope_applies(scope, roles, tech):
@@ -173,7 +171,8 @@ def fill_scoped_defaults(fields: DataFrame, cells: DataFrame, with_market: bool
     meta = meta.dropDuplicates(["sheet_id", "field_pos"])
     # The sheet's role suffixes ride on the (small) host profile, so the cells
     # are shuffled for two joins only: by host, then by field.
-    prof = host_profile(cells).join(sheet_role_suffixes(cells), ["sheet_id"], "left")
+    prof = host_profile(cells)
+    prof = prof.join(sheet_role_suffixes(prof), ["sheet_id"], "left")
     joined = settings.join(prof, ["sheet_id", "host_pos"], "left").join(
         meta, ["sheet_id", "field_pos"], "left"
     )
