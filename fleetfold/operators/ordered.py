@@ -51,3 +51,48 @@ def carry_forward(
         .withColumn(out, F.coalesce(F.last(val, ignorenulls=True).over(within), F.col("_carried_in")))
         .drop(blk, val, "_carried_in")
     )
+
+
+def previous_value(
+    df: DataFrame, keys: list[str], block: str, order: list[str], value: str, out: str
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row before each row, per ``keys`` in (``block``, ``order``) order.
+
+    ``block`` is a coarse ordering column the caller derives (a time bucket, a
+    line range): the previous row of a block's first row is the last row of the
+    nearest earlier block, looked up on a table with one row per block; every
+    other row's is a ``lag`` over its own block. A group's first row gets null.
+    """
+    o = F.struct(*order)
+    ends = df.groupBy(*keys, block).agg(F.max_by(F.col(value), o).alias("_block_last"))
+    by_block = Window.partitionBy(*keys).orderBy(block)
+    carried = ends.select(*keys, block, F.lag("_block_last").over(by_block).alias("_carried_in"))
+    within = Window.partitionBy(*keys, block).orderBy(*order)
+    first_in_block = F.row_number().over(within) == 1
+    return (
+        df.join(carried, [*keys, block], "left")
+        .withColumn(out, F.when(first_in_block, F.col("_carried_in")).otherwise(F.lag(value).over(within)))
+        .drop("_carried_in")
+    )
+
+
+def running_sum(df: DataFrame, keys: list[str], block: str, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over every row up to and including this one, per ``keys``.
+
+    Rows are ordered by (``block``, ``order``). Block totals are summed over a
+    table with one row per block to give each block its starting offset; the
+    sum inside a block is a window over that block alone.
+    """
+    totals = df.groupBy(*keys, block).agg(F.sum(value).alias("_block_total"))
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, block, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        df.join(offsets, [*keys, block], "left")
+        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
+        .drop("_offset")
+    )

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetfold.operators.ordered import previous_value, running_sum
+
 DELETED = "DELETE_COMPLETE"
+# Status suffix of a stack operation that has not finished yet.
+IN_PROGRESS = "_IN_PROGRESS"
 
 
 def latest_rows(events: DataFrame) -> DataFrame:
@@ -79,3 +83,56 @@ def stack_launch_parameters(events: DataFrame) -> DataFrame:
         .groupBy("parameter_key", "parameter_value")
         .agg(F.count(F.lit(1)).alias("n_stacks"))
     )
+
+
+def stack_operations(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Every operation phase of every stack: its start, its end, how it ended and how long it took.
+
+    This is what a launcher waits for while it polls: a stack in
+    ``CREATE_IN_PROGRESS`` until it reaches ``CREATE_COMPLETE`` or
+    ``CREATE_FAILED``. Polls are taken once each (copies share ``seq``) and
+    ordered per stack by (observed_at, seq). A run is a stretch of consecutive
+    polls with one status; each run whose status ends in ``_IN_PROGRESS`` is a
+    phase named by the text before that suffix. It starts at its first poll and
+    ends at the first poll of the next run, whose status is its outcome; a phase
+    with no later run is still open (null end, outcome and seconds).
+
+    Runs are numbered with blocked scans over ``bucket_seconds`` buckets of each
+    stack's polls, so a stack that is polled very often is spread over many
+    tasks rather than sorted in one.
+    """
+    order = ["observed_at", "seq"]
+    polls = events.select("stack_id", *order, "stack_status").dropDuplicates(["seq"])
+    micros = F.unix_micros(F.col("observed_at").cast("timestamp"))
+    polls = polls.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    polls = previous_value(polls, ["stack_id"], "_bucket", order, "stack_status", "_previous")
+    changed = F.col("_previous").isNull() | (F.col("_previous") != F.col("stack_status"))
+    polls = running_sum(
+        polls.withColumn("_starts", changed.cast("long")), ["stack_id"], "_bucket", order, "_starts", "run"
+    )
+    runs = polls.groupBy("stack_id", "run").agg(
+        F.max("stack_status").alias("stack_status"),
+        F.min("observed_at").alias("started_at"),
+        F.count(F.lit(1)).alias("n_polls"),
+    )
+    following = runs.select(
+        "stack_id",
+        (F.col("run") - 1).alias("run"),
+        F.col("started_at").alias("ended_at"),
+        F.col("stack_status").alias("outcome"),
+    )
+    phases = runs.where(F.col("stack_status").endswith(IN_PROGRESS)).join(following, ["stack_id", "run"], "left")
+    seconds = (
+        F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    ) / F.lit(1_000_000.0)
+    return phases.select(
+        "stack_id",
+        stack_name().alias("stack_name"),
+        F.col("run").cast("long").alias("run"),
+        F.regexp_replace("stack_status", IN_PROGRESS + "$", "").alias("operation"),
+        "started_at",
+        "ended_at",
+        "outcome",
+        seconds.alias("seconds"),
+        "n_polls",
+    )

@@ -72,3 +72,7 @@ def stack_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 def stack_launch_parameters(spark: SparkSession, root: str) -> DataFrame:
     return stacks.stack_launch_parameters(_events(spark, root))
+
+
+def stack_operations(spark: SparkSession, root: str) -> DataFrame:
+    return stacks.stack_operations(_events(spark, root))
