@@ -53,46 +53,44 @@ def carry_forward(
     )
 
 
-def previous_value(
-    df: DataFrame, keys: list[str], block: str, order: list[str], value: str, out: str
-) -> DataFrame:
-    """Add ``out``: ``value`` of the row before each row, per ``keys`` in (``block``, ``order``) order.
+def number_runs(df: DataFrame, keys: list[str], block: str, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the 1-based number of the run of equal consecutive ``value`` each row is in.
 
-    ``block`` is a coarse ordering column the caller derives (a time bucket, a
-    line range): the previous row of a block's first row is the last row of the
-    nearest earlier block, looked up on a table with one row per block; every
-    other row's is a ``lag`` over its own block. A group's first row gets null.
+    Rows are ordered per ``keys`` by (``block``, ``order``); ``block`` is a
+    coarse ordering column the caller derives (a time bucket, a line range).
+    One window pass over each block numbers the changes inside it. A table with
+    one row per block then holds the block's first and last value and its
+    inside changes; a window over those rows (one per block, so a group of N
+    rows sorts N / block size rows) gives each block the number of runs begun
+    before it and whether its first row begins a run. Nulls compare as equal.
     """
-    o = F.struct(*order)
-    ends = df.groupBy(*keys, block).agg(F.max_by(F.col(value), o).alias("_block_last"))
-    by_block = Window.partitionBy(*keys).orderBy(block)
-    carried = ends.select(*keys, block, F.lag("_block_last").over(by_block).alias("_carried_in"))
     within = Window.partitionBy(*keys, block).orderBy(*order)
-    first_in_block = F.row_number().over(within) == 1
-    return (
-        df.join(carried, [*keys, block], "left")
-        .withColumn(out, F.when(first_in_block, F.col("_carried_in")).otherwise(F.lag(value).over(within)))
-        .drop("_carried_in")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_first", F.row_number().over(within) == 1).withColumn(
+        "_prev", F.lag(value).over(within)
     )
-
-
-def running_sum(df: DataFrame, keys: list[str], block: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over every row up to and including this one, per ``keys``.
-
-    Rows are ordered by (``block``, ``order``). Block totals are summed over a
-    table with one row per block to give each block its starting offset; the
-    sum inside a block is a window over that block alone.
-    """
-    totals = df.groupBy(*keys, block).agg(F.sum(value).alias("_block_total"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, block, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset")
+    rows = rows.withColumn("_change", (~F.col("_first") & ~F.col("_prev").eqNullSafe(F.col(value))).cast("long"))
+    rows = rows.withColumn("_inside", F.sum("_change").over(upto)).drop("_first", "_prev", "_change")
+    o = F.struct(*order)
+    blocks = rows.groupBy(*keys, block).agg(
+        F.min_by(F.col(value), o).alias("_head"),
+        F.max_by(F.col(value), o).alias("_tail"),
+        F.max("_inside").alias("_changes"),
     )
-    within = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    by_block = Window.partitionBy(*keys).orderBy(block)
+    starts = (
+        (F.row_number().over(by_block) == 1) | ~F.lag("_tail").over(by_block).eqNullSafe(F.col("_head"))
+    ).cast("long")
+    blocks = blocks.withColumn("_head_starts", starts)
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *keys,
+        block,
+        "_head_starts",
+        F.coalesce(F.sum(F.col("_head_starts") + F.col("_changes")).over(before), F.lit(0)).alias("_offset"),
     )
     return (
-        df.join(offsets, [*keys, block], "left")
-        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
-        .drop("_offset")
+        rows.join(blocks, [*keys, block], "left")
+        .withColumn(out, F.col("_offset") + F.col("_head_starts") + F.col("_inside"))
+        .drop("_offset", "_head_starts", "_inside")
     )

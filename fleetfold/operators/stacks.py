@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfold.operators.ordered import previous_value, running_sum
+from fleetfold.operators.ordered import number_runs
 
 DELETED = "DELETE_COMPLETE"
 # Status suffix of a stack operation that has not finished yet.
@@ -97,31 +97,31 @@ def stack_operations(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     ends at the first poll of the next run, whose status is its outcome; a phase
     with no later run is still open (null end, outcome and seconds).
 
-    Runs are numbered with blocked scans over ``bucket_seconds`` buckets of each
-    stack's polls, so a stack that is polled very often is spread over many
-    tasks rather than sorted in one.
+    Runs are numbered with a blocked scan over ``bucket_seconds`` buckets of
+    each stack's polls, so a stack that is polled very often is spread over
+    many tasks rather than sorted in one. Each poll then counts once for its own
+    run and once as a candidate end of the run before it, so one aggregation
+    (combined map-side) gives every run its start, end and outcome.
     """
     order = ["observed_at", "seq"]
     polls = events.select("stack_id", *order, "stack_status").dropDuplicates(["seq"])
     micros = F.unix_micros(F.col("observed_at").cast("timestamp"))
     polls = polls.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
-    polls = previous_value(polls, ["stack_id"], "_bucket", order, "stack_status", "_previous")
-    changed = F.col("_previous").isNull() | (F.col("_previous") != F.col("stack_status"))
-    polls = running_sum(
-        polls.withColumn("_starts", changed.cast("long")), ["stack_id"], "_bucket", order, "_starts", "run"
+    polls = number_runs(polls, ["stack_id"], "_bucket", order, "stack_status", "_run")
+    roles = F.array(
+        F.struct(F.col("_run").alias("run"), F.lit(True).alias("member")),
+        F.struct((F.col("_run") - 1).alias("run"), F.lit(False).alias("member")),
     )
-    runs = polls.groupBy("stack_id", "run").agg(
-        F.max("stack_status").alias("stack_status"),
-        F.min("observed_at").alias("started_at"),
-        F.count(F.lit(1)).alias("n_polls"),
+    tagged = polls.select("stack_id", *order, "stack_status", F.inline(roles))
+    member, successor = F.col("member"), ~F.col("member")
+    runs = tagged.groupBy("stack_id", "run").agg(
+        F.max(F.when(member, F.col("stack_status"))).alias("stack_status"),
+        F.min(F.when(member, F.col("observed_at"))).alias("started_at"),
+        F.count_if(member).alias("n_polls"),
+        F.min(F.when(successor, F.col("observed_at"))).alias("ended_at"),
+        F.min_by(F.when(successor, F.col("stack_status")), F.when(successor, F.struct(*order))).alias("outcome"),
     )
-    following = runs.select(
-        "stack_id",
-        (F.col("run") - 1).alias("run"),
-        F.col("started_at").alias("ended_at"),
-        F.col("stack_status").alias("outcome"),
-    )
-    phases = runs.where(F.col("stack_status").endswith(IN_PROGRESS)).join(following, ["stack_id", "run"], "left")
+    phases = runs.where(F.col("stack_status").endswith(IN_PROGRESS))
     seconds = (
         F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
     ) / F.lit(1_000_000.0)

@@ -61,26 +61,29 @@ def test_ini_sections_do_not_depend_on_block_size(spark):
     )
 
 
-def test_previous_value_and_running_sum_match_scan(spark):
-    from fleetfold.operators.ordered import previous_value, running_sum
+def test_number_runs_matches_scan(spark):
+    from fleetfold.operators.ordered import number_runs
 
     rnd = random.Random(11)
     rows = []
-    for key in ["a", "b"]:
-        for pos in sorted(rnd.sample(range(0, 300), 80)):
-            rows.append((key, pos, rnd.choice([None, 1, 2, 3])))
-    df = spark.createDataFrame(rows, "k string, pos int, v int")
-    want_prev, want_sum = {}, {}
-    for key in ["a", "b"]:
-        prev, total = None, 0
-        for _, pos, v in sorted(r for r in rows if r[0] == key):
-            want_prev[(key, pos)] = prev
-            total += v or 0
-            want_sum[(key, pos)] = total
+    for key in ["a", "b", "c"]:
+        # Long runs, nulls as a value of their own, and a key with a single row.
+        positions = [5] if key == "c" else sorted(rnd.sample(range(0, 300), 80))
+        v = None
+        for pos in positions:
+            if rnd.random() < 0.3:
+                v = rnd.choice([None, "x", "y"])
+            rows.append((key, pos, v))
+    df = spark.createDataFrame(rows, "k string, pos int, v string")
+    want = {}
+    for key in ["a", "b", "c"]:
+        run, prev = 0, object()
+        for _, pos, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+            if run == 0 or v != prev:
+                run += 1
+            want[(key, pos)] = run
             prev = v
     for block in (1, 5, 50, 1000):
         blocked = df.withColumn("blk", F.floor(F.col("pos") / block))
-        got = previous_value(blocked, ["k"], "blk", ["pos"], "v", "prev")
-        assert {(r.k, r.pos): r.prev for r in got.collect()} == want_prev, block
-        got = running_sum(blocked.fillna(0, ["v"]), ["k"], "blk", ["pos"], "v", "total")
-        assert {(r.k, r.pos): r.total for r in got.collect()} == want_sum, block
+        got = number_runs(blocked, ["k"], "blk", ["pos"], "v", "run")
+        assert {(r.k, r.pos): r.run for r in got.collect()} == want, block
