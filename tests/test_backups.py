@@ -43,3 +43,41 @@ def test_collected_facts_have_one_value_per_field(spark, sf001):
     assert not facts.duplicated(["site", "host", "field"]).any()
     kinds = set(facts.field)
     assert {"inventory_hostname", "vdr_tech", "server_type", "timezone"} <= kinds
+
+
+def _strip(s):
+    """White space stripped as Spark's regex class ``\\s`` sees it."""
+    import re
+
+    return re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", s)
+
+
+def test_attach_host_facts_matches_brute_force(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        facts = backup_jobs.collect_host_facts(spark, root).collect()
+        fields = spark.read.parquet(f"{root}/sheet_fields.parquet").collect()
+        cells = spark.read.parquet(f"{root}/sheet_cells.parquet").collect()
+        known = {(c.sheet_id, c.host) for c in cells}
+        last = {}
+        for c in cells:
+            last[c.sheet_id] = max(last.get(c.sheet_id, -1), c.host_pos)
+        value = {}
+        new = {}
+        for f in facts:
+            if not f.site.isdigit():
+                continue
+            sheet = int(f.site)
+            value[(sheet, f.host, f.field)] = f.value
+            if sheet in last and (sheet, f.host) not in known:
+                new.setdefault(sheet, set()).add(f.host)
+        expected = set()
+        for sheet, hosts in new.items():
+            for i, host in enumerate(sorted(hosts), start=1):
+                for f in fields:
+                    if f.sheet_id == sheet:
+                        name = _strip(f.field)
+                        expected.add((sheet, f.field_pos, last[sheet] + i, host, value.get((sheet, host, name))))
+        got = backup_jobs.attach_host_facts(spark, root).collect()
+        assert expected, root
+        assert len(got) == len(expected)
+        assert {tuple(r) for r in got} == expected
