@@ -1,4 +1,4 @@
-"""Backup facts: drift against the sheet matches a brute-force comparison; facts are keyed once."""
+"""Backup facts: drift, new host columns and access settings match plain-Python versions; facts are keyed once."""
 
 from fleetfold.plans import backup_jobs
 
@@ -81,3 +81,61 @@ def test_attach_host_facts_matches_brute_force(spark, sf001, odd_dir):
         assert expected, root
         assert len(got) == len(expected)
         assert {tuple(r) for r in got} == expected
+
+
+def _ini_entries(lines):
+    """{(section, key): value} of one INI file's (line_no, line) pairs; the last repeated key wins."""
+    import re
+
+    entries, section, seen = {}, None, set()
+    for _, line in sorted(set(lines)):
+        t = _strip(line)
+        if t == "" or t.startswith("#") or t.startswith(";"):
+            continue
+        m = re.fullmatch(r"\[(.*)\]", t)
+        if m:
+            section = m.group(1)
+            seen.add(section)
+            continue
+        if section is None:
+            continue
+        key = _strip(re.match(r"[^=:]*", t).group(0))
+        rest = re.match(r"[^=:]*[=:](.*)$", t)
+        entries[(section, key)] = _strip(rest.group(1)) if rest else None
+    return entries, seen
+
+
+def test_access_settings_match_brute_force(spark, sf001, odd_dir):
+    from fleetfold.operators import backups
+
+    for root in (sf001, odd_dir):
+        tree = backup_jobs.scan_backup_tree(spark, root)
+        detected = backups.detect_roles(tree)
+        detected = detected.unionByName(backups.qams_roles(backups.parse_process_args(tree), detected))
+        roles = {}
+        for r in detected.collect():
+            roles.setdefault((r.site, r.host_dir, r.host), set()).add(r.role)
+        files = {}
+        for r in tree.where("file = 'etc/tcaccess.ini'").collect():
+            files.setdefault((r.site, r.host_dir, r.host), []).append((r.line_no, r.line))
+        expected = set()
+        for key, lines in files.items():
+            entries, sections = _ini_entries(lines)
+            if key not in roles or not (entries or sections):
+                continue
+            has = roles[key]
+            if "tcs" in has:
+                expected.add((*key, "tcs_host", key[2]))
+                enabled = (entries.get(("LDAP", "Enable")) or "") != ""
+                for k, field in backups.LDAP_FACTS:
+                    if enabled and ("LDAP", k) in entries:
+                        v = entries[("LDAP", k)] or ""
+                        expected.add((*key, field, "********" if k == "SuperUserPassword" else v))
+            else:
+                db = entries.get(("Database", "DbHost"))
+                if ((db or "") != "localhost" and "etl" in has) or "cyl" in has or "lsr" in has:
+                    expected.add((*key, "tcs_host", db))
+        got = backup_jobs.extract_access_settings(spark, root).collect()
+        assert expected, root
+        assert len(got) == len(expected)
+        assert {tuple(r) for r in got} == expected
