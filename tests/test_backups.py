@@ -139,3 +139,77 @@ def test_access_settings_match_brute_force(spark, sf001, odd_dir):
         assert expected, root
         assert len(got) == len(expected)
         assert {tuple(r) for r in got} == expected
+
+
+def _facts_from_args(detected, args, cfg):
+    """Service facts by the role rules, walking each host's argument lines in Python."""
+    import re
+
+    def as_int(text):
+        m = re.match(r"([0-9]+)/", text)
+        return int(m.group(1)) if m and int(m.group(1)) < 2**31 else None
+
+    first = {}
+    for r in detected:
+        first[((r.site, r.host_dir, r.host), r.role)] = r.line_no
+    label_text = {((r.site, r.host_dir, r.host), r.line_no): r.line for r in cfg}
+    cyl_process = {hk: as_int(label_text[(hk, ln)]) for (hk, role), ln in first.items() if role == "cyl"}
+    lines = {}
+    for a in args:
+        entry = lines.setdefault(((a.site, a.host_dir, a.host), a.line_no), [a.process, {}])
+        entry[1][a.key] = a.value
+    facts = {}
+
+    def put(hk, field, line_no, value):
+        if (hk, field) not in facts or facts[(hk, field)][0] < line_no:
+            facts[(hk, field)] = (line_no, value)
+
+    for (hk, ln), (proc, a) in lines.items():
+        cyl, tcs, etl = (first.get((hk, r)) for r in ("cyl", "tcs", "etl"))
+        if cyl is not None and ln >= cyl:
+            if proc is not None and proc == cyl_process.get(hk) and "port" in a:
+                put(hk, "common_lte_cyl_port", ln, a["port"])
+                if "ne-db-connection" in a:
+                    put(hk, "tcs_host", ln, a["ne-db-connection"])
+            if "tmp-dir" in a:
+                put(hk, "lsr_tmp_dir", ln, a["tmp-dir"])
+                if "out-dir" in a:
+                    put(hk, "lsr_out_dir", ln, a["out-dir"])
+        addr = a.get("cylinderd-address")
+        if tcs is not None and ln >= tcs and addr is not None:
+            no_ports = re.sub(r":[0-9]+", "", addr)
+            if len(addr.split(",")) == 1:
+                put(hk, "cyl_list", ln, no_ports)
+                if "port" in a:
+                    put(hk, "common_lte_tcs_port", ln, a["port"])
+            else:
+                put(hk, "qams_cyl_list", ln, no_ports)
+                if "port" in a:
+                    put(hk, "qams_port", ln, a["port"])
+        if etl is not None and ln >= etl and "input-stream-port" in a:
+            put(hk, "common_lte_etl_port", ln, a["input-stream-port"])
+            if "cyl-host" in a:
+                put(hk, "cyl_host", ln, a["cyl-host"])
+            if "ne-db-connection" in a:
+                put(hk, "tcs_host", ln, a["ne-db-connection"])
+    out = {(*hk, field, value) for (hk, field), (_, value) in facts.items()}
+    for hk in cyl_process:
+        if (hk, "cyl_host") not in facts:
+            out.add((*hk, "cyl_host", hk[2]))
+    return out
+
+
+def test_service_settings_match_brute_force(spark, sf001, odd_dir):
+    from fleetfold.operators import backups
+
+    for root in (sf001, odd_dir):
+        tree = backup_jobs.scan_backup_tree(spark, root)
+        expected = _facts_from_args(
+            backups.detect_roles(tree).collect(),
+            backups.parse_process_args(tree).collect(),
+            tree.where("file = 'etc/config.ini'").collect(),
+        )
+        got = backup_jobs.extract_service_settings(spark, root).collect()
+        assert expected, root
+        assert len(got) == len(expected)
+        assert {tuple(r) for r in got} == expected
