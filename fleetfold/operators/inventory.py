@@ -119,6 +119,30 @@ def render_ini(inventory: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def ini_lines(inventory: DataFrame, keys: list[str]) -> DataFrame:
+    """The INI text of :func:`render_ini` as ordered lines, one row per line.
+
+    Columns: ``keys``, section, order, line. Per section: its header, its
+    distinct members, then a blank line; ``order`` (section, kind, member)
+    sorts them in binary order. A section with a very large member list is
+    never gathered into one row.
+    """
+    members = (
+        inventory.where(F.col("member").isNotNull()).select(*keys, "section", "member").distinct()
+    )
+    sections = inventory.select(*keys, "section").distinct()
+
+    def line(df, kind, text):
+        member = F.col("member") if "member" in df.columns else F.lit("")
+        return df.select(*keys, "section", F.array("section", F.lit(kind), member).alias("order"), text.alias("line"))
+
+    return (
+        line(sections, "0", F.concat(F.lit("["), F.col("section"), F.lit("]")))
+        .unionByName(line(members, "1", F.col("member")))
+        .unionByName(line(sections, "2", F.lit("")))
+    )
+
+
 def write_inventory_files(inventory: DataFrame) -> DataFrame:
     """One ``production_<market>`` inventory file per sheet and market."""
     files = render_ini(inventory, ["sheet_id", "market"])

@@ -31,21 +31,51 @@ def write_var_files(layers: DataFrame, global_name: str = "fleet") -> DataFrame:
     files = rows.groupBy("sheet_id", "level", "owner", "host_pos").agg(
         F.array_sort(F.collect_list("entry")).alias("entries")
     )
-    path = (
-        F.when(F.col("level") == "global", F.lit(f"group_vars/{global_name}.yml"))
-        .when(F.col("level") == "market", F.concat(F.lit("group_vars/"), "owner", F.lit(".yml")))
-        .otherwise(F.concat(F.lit("host_vars/"), "owner", F.lit(".yml")))
-    )
     return files.select(
         "sheet_id",
         "level",
         "owner",
         "host_pos",
-        path.alias("path"),
+        _var_path(global_name).alias("path"),
         F.array_join(F.transform("entries", lambda e: e["line"]), "").alias("content"),
     )
 
 
+def _pos_key(c):
+    """A non-negative position as text that sorts in number order (null sorts first)."""
+    return F.coalesce(F.lpad(c.cast("string"), 10, "0"), F.lit(""))
+
+
+def var_file_lines(layers: DataFrame, global_name: str = "fleet") -> DataFrame:
+    """The variable files of :func:`write_var_files` as ordered lines, one row per line.
+
+    Columns: sheet_id, path, order, line. ``order`` (an array of texts) sorts
+    the lines of one path: by host column (two hosts may share a name), blank
+    entries last, then sheet order. No row holds a whole file.
+    """
+    rows = layers.where(F.col("owner").isNotNull()).where(
+        (F.col("level") == "global") | F.col("value").isNotNull()
+    )
+    return rows.select(
+        "sheet_id",
+        _var_path(global_name).alias("path"),
+        F.array(
+            _pos_key(F.col("host_pos")),
+            F.when(F.col("value").isNull(), F.lit("1")).otherwise(F.lit("0")),
+            _pos_key(F.col("field_pos")),
+        ).alias("order"),
+        F.concat(F.col("field"), F.lit(": "), F.coalesce("value", F.lit(""))).alias("line"),
+    )
+
+
+def _var_path(global_name: str = "fleet"):
+    return (
+        F.when(F.col("level") == "global", F.lit(f"group_vars/{global_name}.yml"))
+        .when(F.col("level") == "market", F.concat(F.lit("group_vars/"), "owner", F.lit(".yml")))
+        .otherwise(F.concat(F.lit("host_vars/"), "owner", F.lit(".yml")))
+    )
+
+
 def _csv_field(c):
     """Quote a CSV field when it holds a comma, quote or line break."""
     c = F.coalesce(c, F.lit(""))
