@@ -85,6 +85,20 @@ def stack_launch_parameters(events: DataFrame) -> DataFrame:
     )
 
 
+def _epoch_seconds(c: str, zoneless: bool):
+    """Seconds since 1970 as a double, never decreasing as the column increases.
+
+    A zone-less timestamp is counted from its own date and clock fields, so no
+    session time zone (and no daylight-saving gap) is involved.
+    """
+    col = F.col(c)
+    if zoneless:
+        days = F.datediff(col.cast("date"), F.lit("1970-01-01").cast("date"))
+        clock = F.hour(col) * 3600 + F.minute(col) * 60
+        return days.cast("double") * 86400.0 + clock.cast("double") + F.date_part(F.lit("SECOND"), col).cast("double")
+    return F.unix_micros(col) / F.lit(1_000_000.0)
+
+
 def stack_operations(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every operation phase of every stack: its start, its end, how it ended and how long it took.
 
@@ -105,8 +119,10 @@ def stack_operations(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     """
     order = ["observed_at", "seq"]
     polls = events.select("stack_id", *order, "stack_status").dropDuplicates(["seq"])
-    micros = F.unix_micros(F.col("observed_at").cast("timestamp"))
-    polls = polls.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    zoneless = dict(events.dtypes)["observed_at"] == "timestamp_ntz"
+    polls = polls.withColumn(
+        "_bucket", F.floor(_epoch_seconds("observed_at", zoneless) / F.lit(float(bucket_seconds)))
+    )
     polls = number_runs(polls, ["stack_id"], "_bucket", order, "stack_status", "_run")
     roles = F.array(
         F.struct(F.col("_run").alias("run"), F.lit(True).alias("member")),
@@ -122,9 +138,7 @@ def stack_operations(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame
         F.min_by(F.when(successor, F.col("stack_status")), F.when(successor, F.struct(*order))).alias("outcome"),
     )
     phases = runs.where(F.col("stack_status").endswith(IN_PROGRESS))
-    seconds = (
-        F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    seconds = _epoch_seconds("ended_at", zoneless) - _epoch_seconds("started_at", zoneless)
     return phases.select(
         "stack_id",
         stack_name().alias("stack_name"),

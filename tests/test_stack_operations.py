@@ -89,3 +89,17 @@ def test_hand_built_log(spark):
         ("stack/b/2", 1, "DELETE", None, None, 1),
     ]
     assert _got(stacks.stack_operations(events, bucket_seconds=60)) == brute_force(rows)
+
+
+def test_buckets_ignore_the_session_time_zone(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/stack_events.parquet")
+    rows = [tuple(r) for r in events.select("stack_id", "observed_at", "seq", "stack_status").collect()]
+    want = brute_force(rows)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    # A zone with daylight-saving gaps; zone-less times must not be shifted by it.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _got(stacks.stack_operations(events, bucket_seconds=60))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == want
