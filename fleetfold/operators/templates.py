@@ -57,30 +57,27 @@ def scan_inventory_templates(lines: DataFrame) -> DataFrame:
         F.when(F.col("is_header"), header),
         "section",
     ).where(F.col("section").isNotNull())
-    body = tagged.where(~F.col("is_header"))
+    body = ~F.col("is_header")
     delim = F.regexp_extract("text", r"^[^=:]*([=:])", 1)
-    entries = body.select(
+    # Header lines carry a null key, so a section's own row groups apart from its entries.
+    rows = tagged.select(
         "file_path",
         "section",
-        "line_no",
-        strip_ws(F.regexp_extract("text", r"^([^=:]*)", 1)).alias("key"),
-        F.when(delim != "", strip_ws(F.regexp_extract("text", r"^[^=:]*[=:](.*)$", 1))).alias(
+        F.when(body, F.col("line_no")).alias("line_no"),
+        F.when(body, strip_ws(F.regexp_extract("text", r"^([^=:]*)", 1))).alias("key"),
+        F.when(body & (delim != ""), strip_ws(F.regexp_extract("text", r"^[^=:]*[=:](.*)$", 1))).alias(
             "value"
         ),
     )
-    entries = entries.groupBy("file_path", "section", "key").agg(
+    per_key = rows.groupBy("file_path", "section", "key").agg(
         F.max_by("value", F.col("line_no")).alias("value"), F.max("line_no").alias("line_no")
     )
-    sections = tagged.where("is_header").select("file_path", "section").distinct()
-    empty = sections.join(entries.select("file_path", "section"), ["file_path", "section"], "left_anti")
-    empty = empty.select(
-        "file_path",
-        "section",
-        F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(None).cast("int").alias("line_no"),
+    n_keys = per_key.groupBy("file_path", "section").agg(F.count("key").alias("n_keys"))
+    return (
+        per_key.join(n_keys, ["file_path", "section"])
+        .where(F.col("key").isNotNull() | (F.col("n_keys") == 0))
+        .select("file_path", "section", "key", "value", F.col("line_no").cast("int").alias("line_no"))
     )
-    return entries.select("file_path", "section", "key", "value", "line_no").unionByName(empty)
 
 
 def template_site(path_col: str = "file_path"):
