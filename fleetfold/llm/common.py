@@ -33,6 +33,14 @@ def training_rows(doc_id: Column, folds: int, held_out: int) -> tuple[Column, Co
     return held, F.coalesce(fold != held_out, F.lit(False))
 
 
+def packed(columns: list[str]) -> Column:
+    """Input columns as the one column ``_in``, so that none clashes with an operator's own.
+
+    Selecting ``_in.*`` brings them back.
+    """
+    return F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_in")
+
+
 def unused_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores put before it until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetfold.llm.common import store, unused_name
+from fleetfold.llm.common import packed, store
 
 MOST_COPIES = 3
 BLOCK_ROWS = 20_000  # documents of a source whose order one task sorts
@@ -76,17 +76,18 @@ def mix_sources(
     keep = [c for c in docs.columns if c.lower() not in added]
     if not keep_text:
         keep.remove(text)
-    n = unused_name(docs, "_size")
     liked = F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference else F.lit(1.0)
     rows = docs.select(
-        *keep,
-        F.coalesce(F.regexp_count(text, F.lit(_WORDS)), F.lit(0)).cast("long").alias(n),
+        packed(keep),
+        F.col(source).alias("source"),
+        F.col(doc_id).alias("id"),
+        F.coalesce(F.regexp_count(text, F.lit(_WORDS)), F.lit(0)).cast("long").alias("size"),
         liked.alias("_liked"),
         F.monotonically_increasing_id().alias("_row"),
         F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_draw"),
     )
     rows = store(rows, "sizes")
-    narrow = rows.select(F.col(source).alias("source"), F.col(n).alias("size"), "_liked", "_row", "_draw", F.col(doc_id).alias("id"))
+    narrow = rows.drop("_in")
     sizes = narrow.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * F.col("_liked")).alias("liked_size"),
@@ -134,9 +135,10 @@ def mix_sources(
     copies = rest.select("_row", "sure", "more").unionAll(last.select("_row", "sure", "more"))
     goal = targets.select(F.col("source").alias("_s"), "source_size", "target")
     return (
-        rows.join(copies, "_row")
-        .join(goal, F.col(source).eqNullSafe(F.col("_s")))
-        .select(*keep, F.col(n).alias("size"), "source_size", "target", (F.col("sure") + F.col("more")).alias("copies"))
+        rows.select("_in", "_row", "source", F.col("size").alias("_size"))
+        .join(copies, "_row")
+        .join(goal, same("source", "_s"))
+        .select("_in.*", F.col("_size").alias("size"), "source_size", "target", (F.col("sure") + F.col("more")).alias("copies"))
     )
 
 

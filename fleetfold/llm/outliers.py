@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetfold.llm.common import store, unused_name
+from fleetfold.llm.common import packed, store
 from fleetfold.session import checkpoint
 
 SYMBOLS = "#*$%&|<>"
@@ -119,16 +119,16 @@ def _precision(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _strata(rows: DataFrame, lang: str, source: str, least: int) -> DataFrame:
-    """Which group judges each (language, source): itself, or a wider one when small."""
-    counts = rows.groupBy(lang, source, "_key").agg(F.count(F.lit(1)).alias("_n"))
-    small = F.when(F.col("_n") < least, F.col("_n"))
-    in_lang = F.sum(small).over(Window.partitionBy(lang))
+def _strata(rows: DataFrame, least: int) -> DataFrame:
+    """Which group judges each language and source: itself, or a wider one when small."""
+    counts = rows.groupBy("lang", "source", "key").agg(F.count(F.lit(1)).alias("n"))
+    small = F.when(F.col("n") < least, F.col("n"))
+    in_lang = F.sum(small).over(Window.partitionBy("lang"))
     name = lambda kind, *cols: F.to_json(F.struct(F.lit(kind).alias("by"), *cols))
     return counts.select(
-        "_key",
-        F.when(F.col("_n") >= least, name("source", F.col("_key")))
-        .when(in_lang >= least, name("language", F.col(lang).alias("language")))
+        "key",
+        F.when(F.col("n") >= least, name("source", "key"))
+        .when(in_lang >= least, name("language", "lang"))
         .otherwise(name("all"))
         .alias("_stratum"),
     )
@@ -227,25 +227,26 @@ def judge_quality(
     """
     added = [*COUNTS, "features", "base_failed", "kept", "distance"]
     keep = [c for c in docs.columns if c.lower() not in added]
-    packed = unused_name(docs, "_statistics")
-    rows = docs.withColumn(packed, text_statistics(F.col(text)))
-    rows = rows.withColumn("_key", F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s"))))
     if not keep_text:
         keep.remove(text)
-    rows = store(rows.select(*keep, "_key", f"{packed}.*"), "quality")
+    group = [F.col(lang).alias("lang"), F.col(source).alias("source")]
+    rows = docs.select(packed(keep), *group, text_statistics(F.col(text)).alias("s"))
+    rows = rows.withColumn("key", F.to_json(F.struct("lang", "source")))
+    rows = store(rows.select("_in", "lang", "source", "key", "s.*"), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    judged = rows.filter(~failed).select(F.col(lang), F.col(source), "_key", "features")
-    strata = checkpoint(_strata(judged, lang, source, least))
-    estimates = fit_mcd(judged.join(strata, "_key").select("_stratum", "features"))
+    judged = rows.filter("NOT base_failed").select("lang", "source", "key", "features")
+    strata = checkpoint(_strata(judged, least))
+    estimates = fit_mcd(judged.join(strata, "key").select("_stratum", "features"))
     limits = strata.join(estimates, "_stratum").drop("_stratum")
     far = F.expr(DISTANCE) / F.col("scale")
-    kept = ~F.col("base_failed") & F.coalesce(far <= chi_square_quantile(confidence, _P), F.lit(True))
-    return (
-        rows.join(limits, "_key", "left")
-        .withColumn("distance", F.sqrt(far))
-        .withColumn("kept", kept)
-        .select(*keep, *COUNTS, "base_failed", "kept", "distance")
+    near = F.coalesce(far <= chi_square_quantile(confidence, _P), F.lit(True))
+    return rows.join(limits, "key", "left").select(
+        "_in.*",
+        *COUNTS,
+        "base_failed",
+        (~F.col("base_failed") & near).alias("kept"),
+        F.sqrt(far).alias("distance"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetfold.llm.common import store, unused_name
+from fleetfold.llm.common import packed, store
 from fleetfold.llm.components import components
 
 SEED = 42
@@ -175,11 +175,15 @@ def near_duplicates(
     keep = [c for c in docs.columns if c.lower() not in added]
     if not keep_text:
         keep.remove(text)
-    fp, row = unused_name(docs, "_fp"), unused_name(docs, "_row")
-    rows = docs.withColumn(fp, fingerprint(shingle)(F.col(text)))
-    rows = store(rows.select(*keep, fp).withColumn(row, F.monotonically_increasing_id()), "fingerprints")
-    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col(row))
-    prints = rows.groupBy(F.col(fp).alias("fp")).agg(F.min(order).alias("first"))
+    rows = docs.select(
+        packed(keep),
+        F.col(doc_id).alias("id"),
+        fingerprint(shingle)(F.col(text)).alias("fp"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    rows = store(rows, "fingerprints")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    prints = rows.groupBy("fp").agg(F.min(order).alias("first"))
     prints = store(prints, "prints")
     roots = link_fingerprints(prints.select("fp"), max_bits)
     rooted = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
@@ -187,15 +191,13 @@ def near_duplicates(
     )
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
     heads = rooted.join(heads, "root").select(
-        F.col("fp").alias(fp),
-        F.col("head")[doc_id].alias("component_id"),
-        F.col("head")[row].alias("_head"),
+        "fp", F.col("head.id").alias("component"), F.col("head.row").alias("head_row")
     )
-    return rows.join(heads, fp).select(
-        *keep,
-        F.lower(F.lpad(F.hex(fp), 16, "0")).alias("fingerprint"),
-        "component_id",
-        (F.col(row) == F.col("_head")).alias("is_first"),
+    return rows.join(heads, "fp").select(
+        "_in.*",
+        F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+        (F.col("row") == F.col("head_row")).alias("is_first"),
     )
 
 

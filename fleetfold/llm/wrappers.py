@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetfold.llm.common import store, unused_name
+from fleetfold.llm.common import packed, store
 
 LEAST_PAGES = 3  # different pages on which a text must recur to be template
 
@@ -75,7 +75,7 @@ def parse_page(html: str | None) -> tuple[list[str], list[tuple[int, str]]]:
             held.clear()
             _, path, aside = stack[-1]
             if text and not aside:
-                blocks.append((nodes.setdefault(path, len(nodes)), text))
+                blocks.append((nodes.setdefault(path or "/text", len(nodes)), text))
 
     at = 0
     while match := _TOKEN.match(html, at):
@@ -196,9 +196,9 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     template and are all returned. An input column named ``text`` is replaced.
     """
     keep = [c for c in pages.columns if c.lower() != "text" and c != html]
-    page, host = unused_name(pages, "_page"), unused_name(pages, "_host")
+    page, host = "_page", "_host"
     name = F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    rows = pages.select(*keep, name.alias(host), F.xxhash64(html).alias("_hash"), _parsed(F.col(html)).alias(page))
+    rows = pages.select(packed(keep), name.alias(host), F.xxhash64(html).alias("_hash"), _parsed(F.col(html)).alias(page))
     rows = store(rows, "pages")
     tree = F.col(f"{page}.tree")
     forms = rows.groupBy(F.col(host).alias("host"), tree.alias("tree")).agg(F.count(F.lit(1)).alias("n"))
@@ -222,7 +222,7 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
         f"filter({page}.blocks, x -> template IS NULL OR slots[x.node] IS NULL OR NOT array_contains(template, slots[x.node]))"
     )
     joined = matched(rows).join(constant, F.col(host) == F.col("_template_host"), "left")
-    return joined.select(*keep, F.array_join(F.transform(varying, lambda x: x["text"]), "\n\n").alias("text"))
+    return joined.select("_in.*", F.array_join(F.transform(varying, lambda x: x["text"]), "\n\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
