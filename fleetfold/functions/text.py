@@ -63,5 +63,6 @@ def list_items(c: Column | str, sep: str = ",") -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """The number a text denotes after stripping blanks, else NULL (``NA``, empty)."""
-    return strip_ws(c).try_cast("double")
+    """The number a text denotes after stripping blanks, else NULL (``NA``, ``nan``, ``2F``, empty)."""
+    text = strip_ws(c)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))

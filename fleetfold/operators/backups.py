@@ -38,6 +38,9 @@ ROLE_LABELS = (
 )
 
 # Keys of the LDAP section of tcaccess.ini and the facts they become.
+# Other names under which access files state the same settings.
+LDAP_ALIASES = {"BaseDN": "SearchBase", "BindUser": "SuperUserDn", "BindPassword": "SuperUserPassword"}
+
 LDAP_FACTS = (
     ("SearchBase", "ldap_search_base"),
     ("SuperUserDn", "ldap_superuser_dn"),
@@ -382,10 +385,12 @@ def extract_access_settings(
     A ``tcs`` host becomes its own ``tcs_host``, and takes the LDAP facts when
     ``Enable`` is any non-empty text. Any other host takes ``DbHost`` as its
     ``tcs_host`` when it is ``cyl`` or ``lsr``, or ``etl`` with a ``DbHost`` other
-    than ``localhost``. LDAP keys absent from the file give no fact. The
+    than ``localhost``; without a ``DbHost`` there is no fact. LDAP keys absent from the file give no fact. The
     password is masked unless ``reveal_secrets``.
     """
-    entries = access_entries(tree)
+    aliases = F.create_map(*[F.lit(x) for pair in LDAP_ALIASES.items() for x in pair])
+    named = F.when(F.col("section") == "LDAP", F.coalesce(aliases[F.col("key")], F.col("key")))
+    entries = access_entries(tree).withColumn("key", F.coalesce(named, F.col("key")))
     roles = detected.groupBy(*HOST_KEYS).agg(F.collect_set("role").alias("roles"))
     per_host = entries.groupBy(*HOST_KEYS).agg(
         *[
@@ -412,7 +417,7 @@ def extract_access_settings(
         hit = has("tcs") & enabled & v.isNotNull()
         facts.append(F.struct(F.lit(field).alias("field"), v.alias("value"), hit.alias("hit")))
     facts.append(F.struct(F.lit("tcs_host").alias("field"), F.col("host").alias("value"), has("tcs").alias("hit")))
-    other = ~has("tcs") & (
+    other = F.col("db_host").isNotNull() & ~has("tcs") & (
         ((F.coalesce(F.col("db_host"), F.lit("")) != "localhost") & has("etl")) | has("cyl") | has("lsr")
     )
     facts.append(F.struct(F.lit("tcs_host").alias("field"), F.col("db_host").alias("value"), other.alias("hit")))
@@ -426,7 +431,8 @@ def collect_host_facts(
 
     Stages in order: time zone, service settings, TLS paths, retention, access
     settings; then name, technology and the comma-joined role list in label
-    order. The host key is the host name, as a backup folder names one host.
+    order. The host key is the host name; of several backup folders of one host
+    the last by name wins within a stage, whatever the order of the rows.
     ``detected`` and ``args`` may be passed in when the caller has materialized
     them, since every extractor reads them.
     """
@@ -447,7 +453,7 @@ def collect_host_facts(
         df = df.withColumn("stage", F.lit(stage))
         facts = df if facts is None else facts.unionByName(df)
     per_host = detected_all.groupBy("site", "host").agg(
-        F.first("vdr_tech").alias("vdr_tech"),
+        F.max_by("vdr_tech", F.struct("host_dir", "line_no", "vdr_tech")).alias("vdr_tech"),
         F.array_sort(F.collect_set(F.struct("line_no", "role"))).alias("roles"),
     )
     ident = per_host.select(
@@ -468,8 +474,8 @@ def collect_host_facts(
                 ),
             )
         ),
-    ).withColumn("stage", F.lit(len(staged)))
-    merged = facts.select("site", "host", "field", "value", "stage").unionByName(ident)
+    ).withColumns({"stage": F.lit(len(staged)), "host_dir": F.lit("")})
+    merged = facts.select("site", "host", "field", "value", "stage", "host_dir").unionByName(ident)
     return merged.groupBy("site", "host", "field").agg(
-        F.max_by("value", F.col("stage")).alias("value")
+        F.max_by("value", F.struct("stage", "host_dir", "value")).alias("value")
     )

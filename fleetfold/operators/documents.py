@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 # Sections whose entry names can be the target of a reference.
 DECLARING_SECTIONS = ("Parameters", "Resources", "Conditions")
 
+# Rows that a Python worker holds before it hands them on.
+MAX_CHUNK_ROWS = 50_000
+
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -37,7 +40,7 @@ _LOADER = None
 
 
 def _yaml_loader():
-    """A safe YAML loader that reads ``!Ref``, ``!GetAtt`` and ``!If`` as their long forms.
+    """A safe YAML loader that reads short tags as their long forms: ``!Sub`` as ``Fn::Sub``.
 
     Dates stay text, as they are in the JSON form of the same document.
     """
@@ -46,7 +49,9 @@ def _yaml_loader():
         return _LOADER
     import yaml
 
-    class Loader(yaml.SafeLoader):
+    base = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+
+    class Loader(base):
         pass
 
     Loader.yaml_implicit_resolvers = {
@@ -54,8 +59,15 @@ def _yaml_loader():
         for k, v in yaml.SafeLoader.yaml_implicit_resolvers.items()
     }
 
-    def ref(loader, node):
-        return {"Ref": loader.construct_scalar(node)}
+    def content(loader, node):
+        if isinstance(node, yaml.ScalarNode):
+            return loader.construct_scalar(node)
+        if isinstance(node, yaml.SequenceNode):
+            return loader.construct_sequence(node, deep=True)
+        return loader.construct_mapping(node, deep=True)
+
+    def short(loader, suffix, node):
+        return {suffix if suffix in ("Ref", "Condition") else f"Fn::{suffix}": content(loader, node)}
 
     def get_att(loader, node):
         if isinstance(node, yaml.ScalarNode):
@@ -63,12 +75,8 @@ def _yaml_loader():
             return {"Fn::GetAtt": [head, tail]}
         return {"Fn::GetAtt": loader.construct_sequence(node, deep=True)}
 
-    def if_(loader, node):
-        return {"Fn::If": loader.construct_sequence(node, deep=True)}
-
-    Loader.add_constructor("!Ref", ref)
+    Loader.add_multi_constructor("!", short)
     Loader.add_constructor("!GetAtt", get_att)
-    Loader.add_constructor("!If", if_)
     _LOADER = Loader
     return Loader
 
@@ -174,9 +182,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, body, fmt in zip(pdf["doc_id"], pdf["body"], pdf["format"]):
             rows.extend(document_rows(int(doc_id), body, fmt))
-        out = pd.DataFrame(rows, columns=cols)
-        out["doc_id"] = out["doc_id"].astype("int64")
-        yield out
+            if len(rows) >= MAX_CHUNK_ROWS:
+                yield pd.DataFrame(rows, columns=cols).astype({"doc_id": "int64"})
+                rows = []
+        yield pd.DataFrame(rows, columns=cols).astype({"doc_id": "int64"})
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ Input ``settings`` is the filled settings table with each host's market:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +109,10 @@ def top_vote(votes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _with_majority(stats: DataFrame, votes: DataFrame, keys: list[str]) -> DataFrame:
     top = top_vote(votes, keys)
-    return stats.join(top, keys, "left").withColumn(
+    # Null-safe: hosts without a market form one group.
+    named = top.select(*[F.col(k).alias(f"_{k}") for k in keys], "maj_value", "maj_votes", "maj_n")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return stats.join(named, same, "left").drop(*[f"_{k}" for k in keys]).withColumn(
         "has_majority", F.coalesce(2 * F.col("maj_votes") > F.col("maj_n"), F.lit(False))
     )
 
@@ -396,3 +402,41 @@ def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
     )
     layers = g_rows.unionByName(m_rows).unionByName(h_rows)
     return _named(layers, names).select(*_LAYER_COLS)
+
+
+def effective_settings(layers: DataFrame, settings: DataFrame, names: DataFrame) -> DataFrame:
+    """What every host finally gets from the layers, beside its own sheet value.
+
+    The host's own row decides, else that of its market (hosts without one form a
+    group), else the global one. ``inherited`` marks blank cells that get a value
+    after all. Wherever the sheet has a value, the result equals it.
+    """
+    cells = settings.select("sheet_id", "host_pos", "field_pos", "host", "market", F.col("value").alias("sheet_value"))
+    rows = lambda level, *keys: layers.where(F.col("level") == level).select(
+        *keys, "field_pos", F.struct("value", "level").alias(f"_{level}")
+    )
+    of_market = rows(MARKET, F.col("sheet_id").alias("_sheet"), "owner").withColumnRenamed("field_pos", "_field")
+    joined = (
+        cells.join(rows(HOST, "sheet_id", "host_pos"), ["sheet_id", "host_pos", "field_pos"], "left")
+        .join(
+            of_market,
+            (F.col("sheet_id") == F.col("_sheet"))
+            & (F.col("field_pos") == F.col("_field"))
+            & F.col("market").eqNullSafe(F.col("owner")),
+            "left",
+        )
+        .join(rows(GLOBAL, "sheet_id"), ["sheet_id", "field_pos"], "left")
+        .withColumn("row", F.coalesce("_host", "_market", "_global"))
+        .withColumn("result", F.replace("row.value", F.lit(PLACEHOLDER), "host"))
+    )
+    return _named(joined, names).select(
+        "sheet_id",
+        "host_pos",
+        "field_pos",
+        "host",
+        "field",
+        F.col("result").alias("value"),
+        F.when(F.col("result").isNotNull(), F.col("row.level")).alias("level"),
+        "sheet_value",
+        (F.col("sheet_value").isNull() & F.col("result").isNotNull()).alias("inherited"),
+    )

@@ -8,7 +8,7 @@ subscriber can hold a tenth of all rows) are combined map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfold.functions import blank, to_number
@@ -133,3 +133,45 @@ def late_session_files(records: DataFrame) -> DataFrame:
         F.min("first_start").alias("first_start"),
         F.max("last_start").alias("last_start"),
     )
+
+
+def server_peak_sessions(records: DataFrame) -> DataFrame:
+    """Per probe server: its sessions, the most open at one instant, and when first so many were.
+
+    The server is the second part of the record file's path. A session is open
+    from its start, included, to its end, excluded. Starts and ends are summed
+    per instant, then counted up within each day; a table with one row per
+    server and day carries the open sessions from one day to the next, so a busy
+    server is spread over its days.
+    """
+    sessions = records.select(
+        "session_id", F.split("source_file", "/")[1].alias("server"), "start_time", "end_time"
+    )
+    sessions = sessions.where("end_time > start_time AND server IS NOT NULL").dropDuplicates(["session_id"])
+    changes = sessions.select(
+        "server",
+        F.inline(
+            F.array(
+                F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+                F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
+            )
+        ),
+    )
+    instants = changes.groupBy("server", F.to_date("at").alias("day"), "at").agg(
+        F.sum("change").alias("change"), F.sum("begun").alias("begun")
+    )
+    within = Window.partitionBy("server", "day").orderBy("at")
+    counted = instants.withColumn("open", F.sum("change").over(within))
+    days = counted.groupBy("server", "day").agg(
+        F.sum("begun").alias("begun"),
+        F.sum("change").alias("change"),
+        F.max(F.struct("open", (-F.unix_micros(F.col("at").cast("timestamp"))).alias("earlier"), "at")).alias("top"),
+    )
+    before = Window.partitionBy("server").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(before), F.lit(0))
+    days = days.withColumn("peak", carried + F.col("top.open"))
+    return days.groupBy("server").agg(
+        F.sum("begun").alias("sessions"),
+        F.max("peak").alias("peak"),
+        F.max_by("top.at", F.struct("peak", "top.earlier")).alias("peak_at"),
+    )

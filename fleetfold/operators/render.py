@@ -8,12 +8,30 @@ from pyspark.sql import functions as F
 from fleetfold.functions import strip_ws
 
 
+def name_owners(layers: DataFrame, settings: DataFrame) -> DataFrame:
+    """Layers in which every row has a named owner, for writing them to files.
+
+    Hosts without a market form one group, which has no file. Its values go to
+    each of its hosts instead, unless the host has a value of its own.
+    """
+    shared = layers.where((F.col("level") == "market") & F.col("owner").isNull()).drop("owner", "host_pos")
+    hosts = settings.where(F.col("market").isNull()).select("sheet_id", "host_pos", F.col("host").alias("owner"))
+    own = layers.where(F.col("level") == "host").select("sheet_id", "host_pos", "field_pos")
+    spread = (
+        shared.join(hosts.distinct(), "sheet_id")
+        .join(own, ["sheet_id", "host_pos", "field_pos"], "left_anti")
+        .withColumn("level", F.lit("host"))
+    )
+    return layers.where(F.col("owner").isNotNull()).unionByName(spread.select(*layers.columns))
+
+
 def write_var_files(layers: DataFrame, global_name: str = "fleet") -> DataFrame:
     """One ``field: value`` file per layer owner, lines in sheet order.
 
     The global file also lists the fields whose global value is null, as blank
     entries after the others. Market files go under ``group_vars/`` and host
-    files under ``host_vars/``; owners without a name and empty files are skipped.
+    files under ``host_vars/``. Rows without an owner name have no file: pass the
+    layers through :func:`name_owners` first.
     """
     rows = layers.where(F.col("owner").isNotNull()).select(
         "sheet_id",

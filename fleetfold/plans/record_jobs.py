@@ -19,16 +19,19 @@ def load_session_records(spark: SparkSession, root: str) -> DataFrame:
 
     The typed table is written once, partitioned by the file's date so readers
     of a time range prune whole folders, and read back, so the quarantine and
-    the result share one pass over the records. Rows are range-partitioned on
-    (date, session) before the write: each task holds a few consecutive dates,
-    so a date gets a handful of files instead of one per task, and a busy date
-    is still split over several tasks.
+    the result share one pass over the records. Rows are gathered by date before
+    the write, so a date gets a handful of files instead of one per task, and
+    the rebalance splits a busy date over several tasks. The positions of the
+    columns are written beside it, as record files are addressed by position.
     """
-    loaded = records.load_session_records(_records(spark, root))
+    table = _records(spark, root)
+    loaded = records.load_session_records(table)
     out = work_dir(spark, "sessions")
+    positions = spark.createDataFrame(records.column_positions(table), "position int, name string")
+    positions.write.parquet(f"{out}/columns")
     (
         loaded.withColumn("file_date", F.to_date("file_hour"))
-        .repartitionByRange("file_date", "session_id")
+        .hint("rebalance", "file_date")
         .write.mode("overwrite")
         .partitionBy("file_date")
         .parquet(f"{out}/sessions")
@@ -76,3 +79,8 @@ def stack_launch_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 def stack_operations(spark: SparkSession, root: str) -> DataFrame:
     return stacks.stack_operations(_events(spark, root))
+
+
+def server_peak_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions each probe server handled at once at its busiest moment."""
+    return records.server_peak_sessions(_records(spark, root))

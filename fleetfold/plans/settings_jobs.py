@@ -137,7 +137,8 @@ def write_inventory_files(spark: SparkSession, root: str) -> DataFrame:
 def write_var_files(spark: SparkSession, root: str) -> DataFrame:
     """Factor every sheet and write one variable file per layer owner."""
     layers = factor_hierarchy(spark, root)
-    files = checkpoint(render.write_var_files(layers))
+    named = render.name_owners(layers, filled_settings(spark, root))
+    files = checkpoint(render.write_var_files(named))
     write_text_files(files, work_dir(spark, "var_files"), ["sheet_id", "path"])
     return files
 
@@ -147,3 +148,14 @@ def export_matrix(spark: SparkSession, root: str) -> DataFrame:
     lines = checkpoint(render.export_matrix(_fields(spark, root), _cells(spark, root)))
     write_line_files(lines, work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
     return lines
+
+
+def effective_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Every host's final settings; values that the layers do not give back are written as a report."""
+    layers = factor_hierarchy(spark, root)
+    found = checkpoint(
+        factor.effective_settings(layers, filled_settings(spark, root), matrix.field_names(_fields(spark, root)))
+    )
+    lost = found.where(F.col("sheet_value").isNotNull() & ~F.col("value").eqNullSafe(F.col("sheet_value")))
+    lost.write.parquet(work_dir(spark, "lost_settings"))
+    return found

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfold.session import work_dir
+from fleetfold.sources.tables import table_pattern
 from fleetfold.streaming import jobs as streams
 
 
@@ -12,7 +13,7 @@ def stream_current_stacks(spark: SparkSession, root: str) -> DataFrame:
     """Read the stack status log of ``root`` as a stream and publish current stacks."""
     base = work_dir(spark, "stream_stacks")
     streams.run_current_stacks(
-        spark, root, f"{base}/state", f"{base}/checkpoint", glob="stack_events.parquet"
+        spark, table_pattern(root, "stack_events"), f"{base}/state", f"{base}/checkpoint"
     )
     return streams.current_stacks_table(spark, f"{base}/state")
 
@@ -21,6 +22,6 @@ def stream_session_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Read the session records of ``root`` as a stream and publish the rollup."""
     base = work_dir(spark, "stream_rollup")
     streams.run_session_rollup(
-        spark, root, f"{base}/rollup", f"{base}/checkpoint", glob="session_records.parquet"
+        spark, table_pattern(root, "session_records"), f"{base}/rollup", f"{base}/checkpoint"
     )
     return streams.rollup_table(spark, f"{base}/rollup")

@@ -25,7 +25,7 @@ def write_text_files(files: DataFrame, out_dir: str, keys: list[str], content: s
     break, which the text writer adds back after the last line.
     """
     (
-        files.select(*keys, F.regexp_replace(F.col(content), "\n$", "").alias("value"))
+        files.select(*keys, F.regexp_replace(F.col(content), r"\n\z", "").alias("value"))
         .repartition(writer_tasks(files), *keys)
         .write.mode("overwrite")
         .partitionBy(*keys)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetfold.session import checkpoint
+
 LONG_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -40,7 +42,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if header is None:
                 continue
             for row_no, record in enumerate(reader, start=1):
-                for col_pos, name in enumerate(header):
+                for col_pos, name in enumerate(x.strip() for x in header):
                     value = record[col_pos] if col_pos < len(record) else None
                     rows.append((source, row_no, col_pos, name, value))
         yield pd.DataFrame(rows, columns=cols).astype({"row_no": "int32", "col_pos": "int32"})
@@ -62,7 +64,7 @@ def scan_host_csv(files: DataFrame) -> DataFrame:
     Columns: source, host_pos (0-based among kept host rows), host, col_pos,
     field, value (stripped, null when empty), mandatory.
     """
-    long = files.select("source", "text").mapInPandas(_parse, LONG_SCHEMA)
+    long = checkpoint(files.select("source", "text").mapInPandas(_parse, LONG_SCHEMA))
     hostname = long.where(F.col("header") == "hostname").select(
         "source", "row_no", F.trim(F.col("value")).alias("hostname")
     )

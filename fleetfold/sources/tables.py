@@ -113,6 +113,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A path pattern that matches the table itself.
+
+    File streams take a folder or a pattern, not a single file. This one finds
+    the table whether it is one file or a folder of part files.
+    """
+    return f"{table_path(root, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one fleet table from ``root`` with its explicit schema."""
     reader = spark.read

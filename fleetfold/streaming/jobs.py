@@ -199,9 +199,14 @@ def run_uploads(
     table = ChangeLogTable(spark, table_dir, ["object_key"], UPLOADS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if process_batch is not None:
-            process_batch(batch, batch_id)
-        table.apply(batch_id, batch)
+        # The batch is used by every output; without this its state would be computed for each.
+        batch = batch.persist()
+        try:
+            if process_batch is not None and not batch.isEmpty():
+                process_batch(batch, batch_id)
+            table.apply(batch_id, batch)
+        finally:
+            batch.unpersist()
 
     _run(new.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
 

@@ -100,6 +100,8 @@ def _ini_entries(lines):
         if section is None:
             continue
         key = _strip(re.match(r"[^=:]*", t).group(0))
+        if section == "LDAP":
+            key = {"BaseDN": "SearchBase", "BindUser": "SuperUserDn", "BindPassword": "SuperUserPassword"}.get(key, key)
         rest = re.match(r"[^=:]*[=:](.*)$", t)
         entries[(section, key)] = _strip(rest.group(1)) if rest else None
     return entries, seen
@@ -133,7 +135,7 @@ def test_access_settings_match_brute_force(spark, sf001, odd_dir):
                         expected.add((*key, field, "********" if k == "SuperUserPassword" else v))
             else:
                 db = entries.get(("Database", "DbHost"))
-                if ((db or "") != "localhost" and "etl" in has) or "cyl" in has or "lsr" in has:
+                if db is not None and ((db != "localhost" and "etl" in has) or "cyl" in has or "lsr" in has):
                     expected.add((*key, "tcs_host", db))
         got = backup_jobs.extract_access_settings(spark, root).collect()
         assert expected, root
