@@ -42,7 +42,7 @@ def test_lines_equal_rendered_files(spark, sf001, odd_dir):
 
         settings = matrix.fill_scoped_defaults(fields, cells, with_market=True)
         layers = factor.factor_hierarchy(settings, matrix.field_names(fields))
-        var = sorted(render.write_var_files(layers).collect(), key=lambda r: (r.host_pos is not None, r.host_pos or 0))
+        var = sorted(render.write_var_files(render.name_owners(layers, settings)).collect(), key=lambda r: (r.host_pos is not None, r.host_pos or 0))
         inv = sorted(
             inventory.write_inventory_files(inventory.build_inventory(cells, tmpl)).collect(),
             key=lambda r: r.market.encode("utf-8"),
