@@ -36,6 +36,8 @@ FEATURES = {
     "repeat_words": 0.20,
 }
 
+PARTS = 8  # keys over which the rows of one group are spread when they meet its estimate
+
 _P = len(FEATURES)
 _PAIRS = [(i, j) for i in range(_P) for j in range(i, _P)]
 
@@ -134,10 +136,22 @@ def _strata(rows: DataFrame, least: int) -> DataFrame:
     )
 
 
+def _with_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Each row beside the estimate of its group.
+
+    The join key is finer than the group, so the sums over a group that follow
+    are first made where the rows lie, and a group with very many rows is not
+    gathered in one task.
+    """
+    each = estimate.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(each, ["_stratum", "part"])
+
+
 def fit_mcd(rows: DataFrame, share: float = 0.75, steps: int = 6) -> DataFrame:
     """Minimum-covariance-determinant centre and precision per ``_stratum``.
 
-    ``rows`` has ``_stratum`` and ``features``. Starting from medians and median
+    ``rows`` has ``_stratum``, ``features`` and ``part``, a number below
+    ``PARTS`` that divides each group about evenly. Starting from medians and median
     deviations, each concentration step takes the ``share`` of all rows nearest
     to the current estimate and estimates anew from them, which never raises
     the determinant. The nearest rows are found without sorting: rows are summed
@@ -148,11 +162,11 @@ def fit_mcd(rows: DataFrame, share: float = 0.75, steps: int = 6) -> DataFrame:
     by ``scale``, which makes them comparable with a chi-square distribution.
     """
     each = lambda sql: "array(" + ", ".join(sql.format(i=i) for i in range(_P)) + ")"
-    medians = rows.groupBy("_stratum").agg(
-        F.expr(each("percentile_approx(features[{i}], 0.5, 1000)")).alias("centre")
+    medians = checkpoint(
+        rows.groupBy("_stratum").agg(F.expr(each("percentile_approx(features[{i}], 0.5, 1000)")).alias("centre"))
     )
     spread = (
-        rows.join(medians, "_stratum")
+        _with_estimate(rows, medians)
         .groupBy("_stratum")
         .agg(
             F.first("centre").alias("centre"),
@@ -174,7 +188,7 @@ def fit_mcd(rows: DataFrame, share: float = 0.75, steps: int = 6) -> DataFrame:
     sums = "array(" + ", ".join(f"sum(s{i})" for i in range(_P)) + ") AS sums"
     products = "array(" + ", ".join(f"sum(q{k})" for k in range(len(_PAIRS))) + ") AS products"
     for _ in range(steps):
-        banded = rows.join(estimate, "_stratum").withColumn(
+        banded = _with_estimate(rows, estimate).withColumn(
             "band", F.expr(f"ceil(16 * log2({DISTANCE} + 1e-6))")
         )
         bands = banded.groupBy("_stratum", "band").agg(
@@ -194,7 +208,7 @@ def fit_mcd(rows: DataFrame, share: float = 0.75, steps: int = 6) -> DataFrame:
             )
         )
     edge = (
-        rows.join(estimate, "_stratum")
+        _with_estimate(rows, estimate)
         .groupBy("_stratum")
         .agg(F.expr(f"percentile_approx({DISTANCE}, {share}, 1000)").alias("edge"))
     )
@@ -232,12 +246,13 @@ def judge_quality(
     group = [F.col(lang).alias("lang"), F.col(source).alias("source")]
     rows = docs.select(packed(keep), *group, text_statistics(F.col(text)).alias("s"))
     rows = rows.withColumn("key", F.to_json(F.struct("lang", "source")))
-    rows = store(rows.select("_in", "lang", "source", "key", "s.*"), "quality")
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int").alias("part")
+    rows = store(rows.select("_in", "lang", "source", "key", part, "s.*"), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    judged = rows.filter("NOT base_failed").select("lang", "source", "key", "features")
+    judged = rows.filter("NOT base_failed").select("lang", "source", "key", "part", "features")
     strata = checkpoint(_strata(judged, least))
-    estimates = fit_mcd(judged.join(strata, "key").select("_stratum", "features"))
+    estimates = fit_mcd(judged.join(strata, "key").select("_stratum", "part", "features"))
     limits = strata.join(estimates, "_stratum").drop("_stratum")
     far = F.expr(DISTANCE) / F.col("scale")
     near = F.coalesce(far <= chi_square_quantile(confidence, _P), F.lit(True))
