@@ -189,7 +189,8 @@ def near_duplicates(
     rooted = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "root", F.coalesce("root", "fp")
     )
-    heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
+    # Written first, so that the join can split a component with very many fingerprints.
+    heads = store(rooted.groupBy("root").agg(F.min("first").alias("head")), "heads")
     heads = rooted.join(heads, "root").select(
         "fp", F.col("head.id").alias("component"), F.col("head.row").alias("head_row")
     )
