@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetfold.llm.common import packed, store
 
 MOST_COPIES = 3
-BLOCK_ROWS = 20_000  # documents of a source whose order one task sorts
+BLOCK_ROWS = 2_000  # documents of a source whose order one task sorts
 
 _WORDS = r"[^\x20\x09-\x0D]+"
 
