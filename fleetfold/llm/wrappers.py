@@ -218,6 +218,7 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
         .groupBy(F.col("host").alias("_template_host"))
         .agg(F.collect_list("slot").alias("template"))
     )
+    constant = store(constant, "template")  # with its size known, the pages need not be moved to meet it
     varying = F.expr(
         f"filter({page}.blocks, x -> template IS NULL OR slots[x.node] IS NULL OR NOT array_contains(template, slots[x.node]))"
     )
