@@ -142,15 +142,25 @@ def export_matrix(fields: DataFrame, cells: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
-def export_sheet_wide(fields: DataFrame, cells: DataFrame, sheet_id: int, hosts: list[str]) -> DataFrame:
-    """One sheet as a wide DataFrame for editing, one column per listed host header.
+def export_sheet_wide(fields: DataFrame, cells: DataFrame, sheet_id: int) -> DataFrame:
+    """One sheet as a wide DataFrame for editing, one column per host in sheet order.
 
-    ``hosts`` must be given, so the pivot needs no extra pass and its width is
-    bounded by the caller.
+    Columns are named by the hosts' headers; a header that is already taken gets
+    the host's position behind it. Only the header row is gathered for this,
+    which is as wide as the result.
     """
     one = cells.where(F.col("sheet_id") == sheet_id)
-    wide = one.groupBy("field_pos").pivot("host", hosts).agg(F.max("value"))
     meta = fields.where(F.col("sheet_id") == sheet_id).select(
         "field_pos", strip_ws("field").alias("field"), "server_type", "default_value", "mandatory"
-    )
-    return meta.join(wide, "field_pos", "left").orderBy("field_pos")
+    ).distinct()
+    names, taken = {}, set(meta.columns)
+    for pos, host in one.groupBy("host_pos").agg(F.min("host")).orderBy("host_pos").collect():
+        name = host or "host"
+        while name.lower() in taken:
+            name = f"{name} ({pos})"
+        taken.add(name.lower())
+        names[pos] = name
+    if not names:
+        return meta.orderBy("field_pos")
+    wide = one.groupBy("field_pos").pivot("host_pos", list(names)).agg(F.max("value"))
+    return meta.join(wide, "field_pos", "left").orderBy("field_pos").toDF(*meta.columns, *names.values())

@@ -7,7 +7,7 @@ aggregate, so a stack polled very often is still reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfold.operators.ordered import number_runs
@@ -17,11 +17,13 @@ DELETED = "DELETE_COMPLETE"
 IN_PROGRESS = "_IN_PROGRESS"
 
 
-def latest_rows(events: DataFrame) -> DataFrame:
-    """Each stack's latest poll row, deleted stacks dropped."""
-    order = F.struct("observed_at", "seq")
-    row = F.struct("observed_at", "seq", "stack_status", "stack_parameters", "outputs")
-    latest = events.groupBy("stack_id").agg(F.max_by(row, order).alias("r"))
+def latest_rows(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """Id, status and ``columns`` of each stack's latest poll, deleted stacks dropped.
+
+    Nothing else is read or carried through the aggregation.
+    """
+    row = F.struct("stack_status", *columns)
+    latest = events.groupBy("stack_id").agg(F.max_by(row, F.struct("observed_at", "seq")).alias("r"))
     return latest.select("stack_id", "r.*").where(F.col("stack_status") != DELETED)
 
 
@@ -32,17 +34,14 @@ def stack_name(stack_id="stack_id"):
 
 def current_stacks(events: DataFrame) -> DataFrame:
     """Latest status per live stack and whether it may be deleted."""
-    return current_from_latest(latest_rows(events))
-
-
-def current_from_latest(latest: DataFrame) -> DataFrame:
-    return latest.select(
+    n_parameters = F.coalesce(F.size("stack_parameters"), F.lit(0)).cast("int").alias("n_parameters")
+    return latest_rows(events, "observed_at", n_parameters).select(
         "stack_id",
         stack_name().alias("stack_name"),
         "stack_status",
         "observed_at",
         (~F.col("stack_status").startswith("DELETE")).alias("deletable"),
-        F.coalesce(F.size("stack_parameters"), F.lit(0)).cast("int").alias("n_parameters"),
+        "n_parameters",
     )
 
 
@@ -52,7 +51,7 @@ def stack_outputs(events: DataFrame) -> DataFrame:
     The output grouping is keyed by stack first, so it reuses the partitioning of
     the latest-row aggregation and adds no shuffle before the final sort.
     """
-    latest = latest_rows(events).select("stack_id", "outputs")
+    latest = latest_rows(events, "outputs")
     exploded = latest.select("stack_id", F.posexplode("outputs").alias("pos", "o"))
     last = exploded.groupBy("stack_id", F.col("o.OutputKey").alias("output_key")).agg(
         F.max_by(F.col("o.OutputValue"), F.col("pos")).alias("output_value")
@@ -64,7 +63,7 @@ def stack_outputs(events: DataFrame) -> DataFrame:
 
 def stack_parameters(events: DataFrame) -> DataFrame:
     """Parameters of each live stack's latest row, with their list positions."""
-    latest = latest_rows(events).select("stack_id", "stack_parameters")
+    latest = latest_rows(events, "stack_parameters")
     return latest.select(
         "stack_id", F.posexplode("stack_parameters").alias("pos", "p")
     ).select(

@@ -126,30 +126,44 @@ def build_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
 
 
-def write_inventory_files(spark: SparkSession, root: str) -> DataFrame:
-    """Render every sheet's market inventories and write them under the sheet's folder."""
+def write_inventory_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Render every sheet's market inventories and write them under the sheet's folder.
+
+    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    """
     inv = inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
     files = checkpoint(inventory.write_inventory_files(inv))
-    write_text_files(files, work_dir(spark, "inventories"), ["sheet_id", "path"])
+    write_text_files(files, out or work_dir(spark, "inventories"), ["sheet_id", "path"])
     return files
 
 
-def write_var_files(spark: SparkSession, root: str) -> DataFrame:
-    """Factor every sheet and write one variable file per layer owner."""
+def write_var_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Factor every sheet and write one variable file per layer owner.
+
+    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    """
     layers = factor_hierarchy(spark, root)
     named = render.name_owners(layers, filled_settings(spark, root))
     files = checkpoint(render.write_var_files(named))
-    write_text_files(files, work_dir(spark, "var_files"), ["sheet_id", "path"])
+    write_text_files(files, out or work_dir(spark, "var_files"), ["sheet_id", "path"])
     return files
 
 
-def export_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Every sheet's field-by-host table as CSV lines, written one file per sheet."""
+def export_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every sheet's field-by-host table as CSV lines, written one file per sheet.
+
+    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    """
     lines = checkpoint(render.export_matrix(_fields(spark, root), _cells(spark, root)))
-    write_line_files(lines, work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
+    write_line_files(lines, out or work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
     return lines
 
 
+def export_sheet(spark: SparkSession, root: str, sheet_id: int) -> DataFrame:
+    """One sheet as an editable table with a column per host."""
+    return render.export_sheet_wide(_fields(spark, root), _cells(spark, root), sheet_id)
+
+
 def effective_settings(spark: SparkSession, root: str) -> DataFrame:
     """Every host's final settings; values that the layers do not give back are written as a report."""
     layers = factor_hierarchy(spark, root)

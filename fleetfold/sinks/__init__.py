@@ -17,7 +17,7 @@ def writer_tasks(df: DataFrame) -> int:
 
 
 def write_text_files(files: DataFrame, out_dir: str, keys: list[str], content: str = "content") -> None:
-    """Write each row's text as one file under ``out_dir/<key>=<value>/…``.
+    """Write each row's text as one file under ``out_dir/<key>=<value>/…``, a new folder.
 
     Spark names the data file itself ``part-*``; the folder names carry the
     logical file identity. The rows are repartitioned on the keys so each
@@ -27,20 +27,20 @@ def write_text_files(files: DataFrame, out_dir: str, keys: list[str], content: s
     (
         files.select(*keys, F.regexp_replace(F.col(content), r"\n\z", "").alias("value"))
         .repartition(writer_tasks(files), *keys)
-        .write.mode("overwrite")
+        .write
         .partitionBy(*keys)
         .text(out_dir)
     )
 
 
 def write_line_files(lines: DataFrame, out_dir: str, keys: list[str], order: str, line: str = "line") -> None:
-    """Write ordered lines as one text file per key group (e.g. a CSV per sheet)."""
+    """Write ordered lines as one text file per key group (e.g. a CSV per sheet) into a new folder."""
     (
         lines.select(*keys, order, F.col(line).alias("value"))
         .repartition(writer_tasks(lines), *keys)
         .sortWithinPartitions(*keys, order)
         .drop(order)
-        .write.mode("overwrite")
+        .write
         .partitionBy(*keys)
         .text(out_dir)
     )
