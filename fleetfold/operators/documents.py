@@ -107,14 +107,14 @@ def _text(v) -> tuple[str | None, str]:
     return str(v), "string"
 
 
-def _key(k) -> str:
+def key_text(k) -> str:
     return k if isinstance(k, str) else _text(k)[0]
 
 
 def _leaves(node, parts):
     if isinstance(node, dict):
         for k, v in node.items():
-            yield from _leaves(v, parts + [_key(k)])
+            yield from _leaves(v, parts + [key_text(k)])
     elif isinstance(node, list):
         for i, v in enumerate(node):
             yield from _leaves(v, parts + [str(i)])
@@ -122,11 +122,11 @@ def _leaves(node, parts):
         yield parts, node
 
 
-def _references(node, section, at_entry=True):
+def references(node, section, at_entry=True):
     """(kind, target) pairs under one entry."""
     if isinstance(node, list):
         for v in node:
-            yield from _references(v, section, False)
+            yield from references(v, section, False)
         return
     if not isinstance(node, dict):
         return
@@ -146,7 +146,7 @@ def _references(node, section, at_entry=True):
             for t in [v] if isinstance(v, str) else v if isinstance(v, list) else []:
                 if isinstance(t, str):
                     yield "DependsOn", t
-        yield from _references(v, section, False)
+        yield from references(v, section, False)
 
 
 def document_rows(doc_id: int, body: str, fmt: str):
@@ -156,16 +156,16 @@ def document_rows(doc_id: int, body: str, fmt: str):
         yield (doc_id, "error", None, None, None, None, None)
         return
     for sec_key, sec in doc.items():
-        section = _key(sec_key)
+        section = key_text(sec_key)
         if isinstance(sec, dict):
             for name_key, entry in sec.items():
-                name = _key(name_key)
+                name = key_text(name_key)
                 if section in DECLARING_SECTIONS:
                     yield (doc_id, "decl", section, name, None, None, None)
                 for parts, leaf in _leaves(entry, []):
                     value, vtype = _text(leaf)
                     yield (doc_id, "leaf", section, name, ".".join(parts), value, vtype)
-                for kind, target in set(_references(entry, section)):
+                for kind, target in set(references(entry, section)):
                     yield (doc_id, "ref", section, name, kind, target, None)
         elif isinstance(sec, list):
             for parts, leaf in _leaves(sec, []):

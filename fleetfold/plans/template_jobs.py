@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfold.operators import documents, templates
+from fleetfold.operators import create_order, documents, templates
 from fleetfold.session import checkpoint, work_dir
 from fleetfold.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def template_references(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_types(spark: SparkSession, root: str) -> DataFrame:
     return documents.resource_types(documents.parse_documents(_docs(spark, root)))
+
+
+def template_create_order(spark: SparkSession, root: str) -> DataFrame:
+    """In which wave each resource can be created, and which ones a cycle keeps from it."""
+    return create_order.template_create_order(_docs(spark, root))
