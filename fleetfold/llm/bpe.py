@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -116,24 +117,32 @@ def _encode_words(tokenizer: Tokenizer, known: dict[bytes, bytes], words: set[by
             known[word] = ids[a:b].tobytes()
 
 
+class TextEncoder:
+    """Token ids of whole texts, one after the other, by the tokenizer file at ``path``."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
+        self.tokenizer = load_tokenizer(path)
+        self.known: dict[bytes, bytes] = {}
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        words = (text or "").encode().split()
+        if new := set(words).difference(self.known):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                new = set(words)
+            _encode_words(self.tokenizer, self.known, new)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+
 def encoder(path: str):
     """Column function: token ids of whole texts by the tokenizer file at ``path``."""
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
-        tokenizer, known = load_tokenizer(path), {}
+        ids = TextEncoder(path)
         for texts in batches:
-            out = []
-            for text in texts:
-                words = (text or "").encode().split()
-                if new := set(words).difference(known):
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                        new = set(words)
-                    _encode_words(tokenizer, known, new)
-                out.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
-            yield pd.Series(out)
+            yield pd.Series([ids(text) for text in texts])
 
     return encode
 
@@ -149,14 +158,30 @@ def decoder(path: str):
     return decode
 
 
+def round_trip(path: str):
+    """Column function: token count and SHA-256 digests of the ids and of the text decoded from them.
+
+    One worker encodes and decodes a text before it takes the next, so neither
+    the ids nor the decoded texts of a batch are held or sent back.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode = TextEncoder(path)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encode(text).tolist()
+                decoded = encode.tokenizer.decode(ids, skip_special_tokens=False)
+                written = " ".join(map(str, ids))
+                rows.append((len(ids), sha256(written.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the token ids and the decoded text of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    ids = docs.select("doc_id", encoder(path)("text").alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", round_trip(path)("text").alias("_made")).select("doc_id", "_made.*")
