@@ -12,14 +12,14 @@ from fleetfold.session import work_dir
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     The lineage is cut, later reads skip unneeded columns, and a lost executor
     costs no more than rereading the file.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -133,7 +133,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     order = [F.col("doc_id").desc_nulls_last(), F.col("text").asc_nulls_first()]
     ranged = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(order[0])
     run = ranged.sortWithinPartitions(*order).mapInPandas(_compare_run, f"{_RESULT}, edge string, text string")
-    run = store(run.withColumn("part", F.spark_partition_id()), "merkle")
+    # Hexadecimal digits carry four bits each; zstd, unlike the default, stores them in about that.
+    run = store(run.withColumn("part", F.spark_partition_id()), "merkle", compression="zstd")
     inside = run.filter("edge IS NULL").drop("edge", "text", "part")
     edges = run.filter("edge IS NOT NULL").select("part", "edge", "doc_id", "text")
     firsts = edges.filter("edge = 'first'").select("part", F.col("text").alias("following"))
