@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetfold.llm.common import training_rows
+from fleetfold.llm.common import store, training_rows
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -140,7 +140,8 @@ def train_network(labelled: DataFrame, rows: int = 6000) -> ByteNetwork | None:
     """
     labelled = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Written first: with its size known, the texts need not be moved to meet it.
+    counts = store(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
     each = rows / max(1, counts.count())
     drawn = labelled.join(counts, "lang").filter(F.col("draw") * F.col("n") < each).limit(2 * rows)
     sample = drawn.select("draw", "lang", "text").mapInPandas(_sample_windows, "draw double, lang string, window binary")
