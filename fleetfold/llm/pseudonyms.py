@@ -17,12 +17,25 @@ ROUNDS = 10
 
 # Kinds of private values in the order in which they are looked for.
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# Card numbers as they are written: in groups that begin like an issuer's number, or in one piece.
+_CARD = (
+    r"(?:[3-6]\d|2[2-7]|81|97)\d\d[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5}|\d{3}[ -]\d{3}[ -]\d{3}|\d{4}[ -]\d{5})"
+    r"|\d{6}[ -]\d{13}|\d{13,19}"
+)
+_LONG_CARD = r"[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}"
+# Phone numbers with a country code, in any grouping; a card number after one is not part of it.
+_ABROAD = (
+    r"(?<![\d+])(?:\+[1-9]|00[1-9]\d{0,2}(?=[ .-]))"
+    rf"(?:(?![ -](?:{_CARD})(?!\d))(?:[ ./-]?\(0\)|[ ./-]?\(?)\d(?:\)(?=[ ./-]?\d))?){{6,14}}(?!\d)"
+)
+# Phone numbers that begin with the 0 for calls within a country.
+_TRUNK = r"(?<!\d)(?<!\d[ .-])(?:0[1-9](?:[ .-]\d\d){4}|\(?0\d{1,4}\)?[ -]\d{3,4}[ -]\d{4})(?![ .-]?\d)"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])",
-    "phone": r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\d(])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)|{_ABROAD}|{_TRUNK}",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 
@@ -71,6 +84,8 @@ def _refill(value: str, digits: str) -> str:
         s -> s.text)"""
 
 
+_COUNTRY = "^(00)?(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+_AMERICAN = r"^(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"
 DATE_FORMS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
 
 
@@ -88,10 +103,12 @@ def _replacements(key: str) -> dict[str, str]:
     check = "concat(p, filter(sequence(0, 9), x -> luhn_check(concat(p, x)))[0])"
     card = _let(_digits(key, "card", "n"), "p", _refill("m", check))
     card = _let("substr(n, 1, length(n) - 1)", "n", card)
+    # The country code, or the 0 that stands for it, stays.
+    code = f"length(regexp_extract(q, IF(m RLIKE '^([+]|00)', '{_COUNTRY}', IF(length(q) = 10 AND m RLIKE {_literal(_AMERICAN)}, '^', '^0')), 0))"
     phone = _let(
-        "right(q, 10)",
-        "n",
-        _let(_digits(key, "phone", "n"), "p", _refill("m", "concat(left(q, length(q) - 10), p)")),
+        code,
+        "k",
+        _let("substr(q, k + 1)", "n", _let(_digits(key, "phone", "n"), "p", _refill("m", "concat(left(q, k), p)"))),
     )
     octet = lambda i: f"CAST(split(m, '[.]')[{i}] AS INT)"
     pair = _feistel(key, "address", f"{octet(0)} * 256 + {octet(1)}", f"{octet(2)} * 256 + {octet(3)}", "65536", "65536")
@@ -114,6 +131,26 @@ VALID = {
 }
 
 
+def _cards(text: str) -> str:
+    """The valid card numbers in ``text``, also those that stand next to other numbers.
+
+    A run of digit groups can hold a card number anywhere, so the usual forms are
+    tried from every group on. Runs in other groupings count as a whole.
+    """
+    valid = lambda found: f"filter({found}, m -> {VALID['card']})"
+    at_any_group = lambda form: f"regexp_extract_all({text}, {_literal(rf'(?<!\d)(?=({form})(?!\d))')}, 1)"
+    usual = valid(f"concat({at_any_group(_CARD)}, {at_any_group(_LONG_CARD)})")
+    others = lambda rest: valid(f"regexp_extract_all({rest}, {_literal(PATTERNS['card'])}, 0)")
+    without = f"IF(size(u) = 0, {text}, regexp_replace({text}, {_any_of('u')}, '#'))"
+    both = _let(usual, "u", f"array_distinct(concat(u, {others(without)}))")
+    return f"IF({text} RLIKE {_literal(PATTERNS['card'])}, {both}, CAST(array() AS array<string>))"
+
+
+def _any_of(numbers: str) -> str:
+    """A pattern for the listed numbers, which are digits, spaces and hyphens."""
+    return rf"concat('(?<!\\d)(?:', array_join({numbers}, '|'), ')(?!\\d)')"
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace private values in ``text`` and add ``pseudonyms`` to every row of ``docs``.
 
@@ -127,25 +164,32 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced.
     """
     keyed = _literal(key)
-    any_kind = _literal("|".join(f"(?:{p})" for p in PATTERNS.values()))
+    before, after = (
+        "|".join(f"(?:{PATTERNS[kind]})" for kind in kinds) for kinds in (["email", "secret", "address", "date"], ["phone"])
+    )
     kinds = " ".join(
         f"WHEN m RLIKE {_literal(f'^(?:{p})$')} THEN {f'IF({VALID[kind]}, {_literal(kind)}, NULL)' if kind in VALID else _literal(kind)}"
         for kind, p in PATTERNS.items()
     )
     made = " ".join(f"WHEN '{kind}' THEN {sql}" for kind, sql in _replacements(keyed).items())
-    found, rest = unused_name(docs, "_found"), [c for c in docs.columns if c.lower() != "pseudonyms"]
+    found, pattern = unused_name(docs, "_found"), unused_name(docs, "_pattern")
+    rest = [c for c in docs.columns if c.lower() != "pseudonyms"]
     matches = f"""transform(
-        transform(regexp_extract_all({text}, {any_kind}, 0), m -> struct(CASE {kinds} END AS kind, m AS m)),
+        transform(regexp_extract_all({text}, {pattern}, 0), m -> struct(CASE {kinds} END AS kind, m AS m)),
         v -> struct(v.kind AS kind, {_let('v.m', 'm', f'CASE v.kind {made} ELSE m END')} AS pseudonym))"""
     # Most texts have neither digit nor @; they skip the slower patterns.
-    listed = docs.select(
-        *rest, F.expr(f"CASE WHEN {text} RLIKE '[0-9@]' THEN {matches} END").alias(found)
+    any_kind = _let(
+        _cards(text),
+        "c",
+        f"IF(size(c) = 0, {_literal(f'{before}|{after}')}, concat({_literal(f'{before}|')}, {_any_of('c')}, {_literal(f'|{after}')}))",
     )
+    listed = docs.select(*rest, F.expr(f"CASE WHEN {text} RLIKE '[0-9@]' THEN {any_kind} END").alias(pattern))
+    listed = listed.withColumn(found, F.expr(f"CASE WHEN {pattern} IS NOT NULL THEN {matches} END"))
     filled = f"""CASE WHEN size({found}) > 0 THEN array_join(zip_with(
-        split({text}, {any_kind}, -1), {found}, (b, p) -> concat(b, coalesce(p.pseudonym, ''))), '')
+        split({text}, {pattern}, -1), {found}, (b, p) -> concat(b, coalesce(p.pseudonym, ''))), '')
         ELSE {text} END"""
     kept = F.expr(f"coalesce(filter({found}, p -> p.kind IS NOT NULL), array())")
-    return listed.withColumns({text: F.expr(filled), "pseudonyms": kept}).drop(found)
+    return listed.withColumns({text: F.expr(filled), "pseudonyms": kept}).drop(found, pattern)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -230,6 +230,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other.pseudonyms[1].pseudonym != card
 
 
+def test_private_numbers_next_to_others_are_replaced(spark):
+    # Made-up card and phone numbers.
+    card = "4111 1111 1111 1111"
+    cases = [
+        (f"{card} 12/27", ["card"]), (f"{card} 123", ["card"]), (f"12 27 {card}", ["card"]), (f"2024 {card}", ["card"]),
+        ("4111111111111111 123", ["card"]), ("3782 822463 10005 1234", ["card"]), (f"{card} 5500-0000-0000-0004 7", ["card"] * 2),
+        (f"{card} 10.0.0.1", ["card", "address"]), (f"{card} 1985-03-02", ["card", "date"]),
+        ("+44 20 7946 0958", ["phone"]), ("+33 1 23 45 67 89", ["phone"]), ("+49 (0)30 1234567", ["phone"]), ("+4915112345678", ["phone"]),
+        ("0033 1 23 45 67 89", ["phone"]), ("01 23 45 67 89", ["phone"]), ("020 7946 0958", ["phone"]), ("555-123-4567", ["phone"]),
+        (f"+33 1 23 45 67 89 {card}", ["phone", "card"]), (f"+1 555 123 4567 {card}", ["phone", "card"]),
+        ("4111 1111 1111 1112", []), ("1 + 2 = 3, 00123456789, 2001-2002", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for i, (text, kinds) in enumerate(cases):
+        assert [p.kind for p in got[i].pseudonyms] == kinds, text
+        assert (got[i].text == text) == (not kinds)
+    same = {p.pseudonym for i in (0, 1, 2, 3, 7, 8, 17, 18) for p in got[i].pseudonyms if p.kind == "card"}
+    assert len(same) == 1
+    french = [got[i].text for i in (10, 13, 14)]
+    assert french[0].startswith("+33 ") and french[1] == french[0].replace("+", "00") and french[2] == french[0].replace("+33 ", "0")
+
+
 def test_numbers_are_permuted_without_collision(spark):
     days = spark.range(3000).selectExpr("id AS doc_id", "date_format(date_add(DATE'1970-01-01', CAST(id AS INT)), 'yyyy-MM-dd') AS text")
     assert pseudonyms.pseudonymise(days, "key").select("text").distinct().count() == 3000
