@@ -274,3 +274,54 @@ def test_licences_follow_the_rules_in_order(spark):
     assert got == {
         1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["MIT"], 4: [], 5: ["Apache-2.0", "CC-BY-NC"], 6: ["unrecognised"],
     }
+
+
+def _gnu_header(name, version):
+    return (
+        "/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+        f"{name} as published by\n * the Free Software Foundation; either version {version} of the License, or\n * (at your option) any "
+        "later version.\n *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without "
+        "even the implied warranty of\n * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n * GNU "
+        f"{name} for more details.\n *\n * You should have received a copy of the GNU {name}\n * along with this program. */"
+    )
+
+
+def test_licence_headers_are_recognised(spark):
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+    bsd = (
+        "Copyright (c) 2020, A. Author\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+        "permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright "
+        "notice, this\n   list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above "
+        "copyright notice,\n   this list of conditions and the following disclaimer in the documentation.\n"
+    )
+    shared = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    headers = [
+        (_gnu_header("General Public License", "2"), "GPL-2.0"), (_gnu_header("General Public License", "3"), "GPL-3.0"),
+        (_gnu_header("Lesser General Public License", "2.1"), "LGPL-2.1"), (_gnu_header("Lesser General Public License", "3"), "LGPL-3.0"),
+        (_gnu_header("Library General Public License", "2"), "LGPL-2.0"), (_gnu_header("Affero General Public License", "3"), "AGPL-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+         "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        ('# Copyright 2020 A. Author\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file '
+         "except in compliance with the License.", "Apache-2.0"),
+        ("made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0", "EPL-2.0"),
+        ("MIT License\n\nCopyright (c) 2020 A. Author\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof "
+         "this software, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in "
+         f"all\ncopies.\n\n{warranty}", "MIT"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.", "ISC"),
+        (bsd, "BSD-2-Clause"),
+        (bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products "
+         "derived from\n   this software without specific prior written permission.", "BSD-3-Clause"),
+        (f"This is free and unencumbered software released into the public domain.\n\n{warranty}", "Unlicense"),
+        ("To the extent possible under law, A. Author has waived all copyright and related rights to this work.", "CC0-1.0"),
+        (shared.format(""), "CC-BY"), (shared.format("-ShareAlike"), "CC-BY-SA"), (shared.format("-NoDerivatives"), "CC-BY-ND"),
+        (shared.format("-NonCommercial"), "CC-BY-NC"), (shared.format("-NonCommercial-ShareAlike"), "CC-BY-NC-SA"),
+        (shared.format("-NonCommercial-NoDerivatives"), "CC-BY-NC-ND"),
+    ]
+    named = {name: name for _, name in headers} | {f"{name}-4.0": name for _, name in headers if name.startswith("CC-")}
+    named |= {"GPL-2.0-only": "GPL-2.0", "LGPL-2.1-or-later": "LGPL-2.1", "Zlib": "unrecognised"}
+    tags = [(f"// SPDX-License-Identifier: {tag}\nint isc;", name) for tag, name in named.items() if not (tag.startswith("CC-") and tag == name)]
+    both = [("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */", "Apache-2.0 MIT")]
+    cases = headers + tags + both
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: " ".join(sorted(r.licenses)) for r in licenses.recognise_licenses(docs).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
