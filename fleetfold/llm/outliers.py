@@ -26,14 +26,17 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Transformed statistics, each with the smallest spread it is taken to have.
 # Most clean documents share the value 0 in several of them; without a floor
-# their spread would be 0 and any other value would be infinitely far away.
+# their spread would be 0 and any other value would be infinitely far away. The
+# floors are low enough for each statistic to reject a document alone: where
+# repetition is unusual, half the lines or 45% of the words are too much. A third of
+# the lines is not, as short clean documents have one line of three twice.
 FEATURES = {
     "word_length": 0.05,
     "symbols": 0.04,
     "capitals": 0.04,
     "punctuation": 0.04,
-    "dup_lines": 0.20,
-    "repeat_words": 0.20,
+    "dup_lines": 0.075,
+    "repeat_words": 0.07,
 }
 
 PARTS = 8  # keys over which the rows of one group are spread when they meet its estimate
@@ -75,8 +78,8 @@ def _statistics(text: str | None) -> tuple:
         (symbols / chars) ** 0.5,
         (capitals / chars) ** 0.5,
         (marks / chars) ** 0.5,
-        (dup_lines / len(lines)) ** 0.5,
-        (repeated / n) ** 0.5,
+        dup_lines / len(lines),
+        repeated / n,
     ]
     return (n, chars, symbols, dup_lines, repeated, features)
 

@@ -42,6 +42,23 @@ def test_quality_keeps_good_and_rejects_bad_documents(spark, sf001):
     assert not any(r.kept for r in rows if r.quality == 0)
 
 
+def test_repeated_lines_or_words_alone_reject_a_document(spark):
+    # Made-up texts of random words; the last two repeat a short line and a phrase.
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(5000)]
+    lines = lambda ws, n: [" ".join(ws[i : i + n]) for i in range(0, len(ws), n)]
+    rows = [(i, "\n".join(lines(draw.sample(words, 200), 13))) for i in range(300)]
+    rows.append((300, "\n".join(f"{line}\nReply" for line in lines(draw.sample(words, 200), 13)) + "\nReply" * 2))
+    phrase, rest = words[:11], lines(draw.sample(words[11:], 117), 13)
+    repeated = " ".join(f"{line} {' '.join(phrase)}" for line in rest).split()
+    rows.append((301, "\n".join(lines(repeated, 17))))
+    docs = spark.createDataFrame([(*r, "en", "web") for r in rows], "doc_id long, text string, lang string, source string")
+    judged = {r.doc_id: r for r in outliers.judge_quality(docs).collect()}
+    assert judged[300].n_dup_lines == 17 and judged[300].n_repeat_words == 0  # of 34 lines
+    assert judged[301].n_dup_lines == 0 and 0.45 < judged[301].n_repeat_words / judged[301].n_words < 0.5
+    assert [i for i, r in judged.items() if not r.kept and not r.base_failed] == [300, 301]
+
+
 def test_quality_counts_match_a_plain_count(spark, sf001, texts):
     for r in outliers.document_quality(spark, sf001).collect():
         words = texts[r.doc_id].encode().split()
