@@ -18,13 +18,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+\z", "")
 
 
 def strip_chars(c: Column | str, chars: str) -> Column:
     """Remove any mix of white space and the given characters at both ends."""
     cls = "[" + _WS + "".join("\\" + ch for ch in chars) + "]"
-    return F.regexp_replace(_col(c), rf"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(_col(c), rf"^{cls}+|{cls}+\z", "")
 
 
 def is_missing(c: Column | str) -> Column:

@@ -156,13 +156,13 @@ def parse_process_args(tree: DataFrame) -> DataFrame:
     functions, so this step needs no shuffle.
     """
     cfg = _file(tree, "etc/config.ini").where(_uncommented())
-    m = r"^(\d+)/args=(.*)$"
+    m = r"(?s)^(\d+)/args=(.*)$"
 
     def key(p):
         return F.regexp_replace(strip_chars(F.substring_index(p, "=", 1), '"'), "^-+", "")
 
     def value(p):
-        return F.when(p.contains("="), strip_chars(F.regexp_extract(p, r"^[^=]*=(.*)$", 1), '"'))
+        return F.when(p.contains("="), strip_chars(F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1), '"'))
 
     parts = F.filter(F.split(F.regexp_extract("line", m, 2), r"\|", -1), lambda p: p != "")
     kv = F.transform(parts, lambda p: F.struct(key(p).alias("key"), value(p).alias("value")))
@@ -190,15 +190,20 @@ def _role_lines(detected: DataFrame, role: str) -> DataFrame:
 
 
 def _arg_lines(args: DataFrame) -> DataFrame:
-    """Argument lines as one row each, with their arguments as a key-to-value map."""
-    return args.groupBy(*HOST_KEYS, "line_no", "process").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("a")
+    """Argument lines as one row each, with their arguments as a key-to-value map.
+
+    Rows of a file that was loaded twice count once; should they differ, the greatest value counts.
+    """
+    lines = args.groupBy(*HOST_KEYS, "line_no", "process").agg(
+        F.array_sort(F.collect_set(F.struct("key", "value"))).alias("a")
     )
+    last = F.filter("a", lambda x, i: ~F.get("a", i + 1)["key"].eqNullSafe(x["key"]))
+    return lines.withColumn("a", F.map_from_entries(last))
 
 
 def _split_dir(path):
     return (
-        F.regexp_extract(path, r"^(.*)/[^/]*$", 1),
+        F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1),
         F.substring_index(path, "/", -1),
     )
 

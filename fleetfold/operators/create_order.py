@@ -1,110 +1,61 @@
-"""In which order the resources of a template document can be created.
+"""In which order the resources of template documents can be created.
 
-A document's resources depend on each other by reference. All of them that need
-nothing can be created at once, then those that need only these, and so on.
-Resources on a dependency cycle, and all that need them, can never be created.
-A document's graph is part of one row, so nothing is shuffled.
+All resources of a document that need no other one can be created at once, then
+those that need only these, and so on. Resources on a dependency cycle, and all
+that need them, can never be created. The waves of all documents are settled
+together, one join over the remaining needs per wave.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetfold.operators.documents import key_text, parse_document, references
+from fleetfold.operators.documents import resource_needs
+from fleetfold.session import checkpoint
 
-# ${Name} or ${Name.Attribute}; ${!Name} stands for the text ${Name}.
-_PLACEHOLDER = re.compile(r"\$\{([^!}][^}]*)\}")
 
+def _entries(needs: DataFrame, end: str) -> DataFrame:
+    return needs.select(F.col(end).alias("entry")).distinct()
 
-def _substituted(node) -> Iterator[str]:
-    """Names in ``Fn::Sub`` texts at any depth, but for those that the call defines itself."""
-    if isinstance(node, list):
-        for v in node:
-            yield from _substituted(v)
-    elif isinstance(node, dict):
-        for k, v in node.items():
-            if k == "Fn::Sub":
-                text, own = (v + [None, None])[:2] if isinstance(v, list) else (v, None)
-                own = {key_text(x) for x in own} if isinstance(own, dict) else set()
-                for name in _PLACEHOLDER.findall(text) if isinstance(text, str) else []:
-                    head = name.partition(".")[0]
-                    if not own & {name, head}:
-                        yield head
-            yield from _substituted(v)
 
+def resources_on_cycles(needs: DataFrame) -> DataFrame:
+    """``entry`` of every resource that depends on itself, directly or through others.
 
-def resource_needs(doc: dict) -> dict[str, set[str]]:
-    """Per resource of a parsed document, the resources of the same document that it names."""
-    resources = doc.get("Resources")
-    if not isinstance(resources, dict):
-        return {}
-    needs: dict[str, set[str]] = {key_text(k): set() for k in resources}
-    for k, entry in resources.items():
-        named = {t for kind, t in references(entry, "Resources") if kind in ("Ref", "GetAtt", "DependsOn")}
-        needs[key_text(k)] |= named.union(_substituted(entry)) & needs.keys()
-    return needs
-
-
-def _reached(start: str, links: dict[str, set[str]]) -> set[str]:
-    """All that links lead to from ``start``; itself only if it is on a cycle."""
-    found: set[str] = set()
-    ahead = [start]
-    while ahead:
-        new = links[ahead.pop()] - found
-        found |= new
-        ahead.extend(new)
-    return found
-
-
-def waves_and_cycles(needs: dict[str, set[str]]) -> tuple[dict[str, int], set[str]]:
-    """The wave of every resource that can be created, and the resources on cycles."""
-    users: dict[str, set[str]] = {n: set() for n in needs}
-    for n, targets in needs.items():
-        for t in targets:
-            users[t].add(n)
-    missing = {n: len(targets) for n, targets in needs.items()}
-    waves: dict[str, int] = {}
-    ready, wave = [n for n in needs if not missing[n]], 0
-    while ready:
-        waves |= dict.fromkeys(ready, wave)
-        following = []
-        for n in ready:
-            for user in users[n]:
-                missing[user] -= 1
-                if not missing[user]:
-                    following.append(user)
-        ready, wave = following, wave + 1
-    cyclic: set[str] = set()
-    unsettled = needs.keys() - waves.keys()
-    while unsettled:
-        n = unsettled.pop()
-        ring = _reached(n, needs) & _reached(n, users)
-        cyclic |= ring
-        unsettled -= ring
-    return waves, cyclic
-
-
-def _order_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for doc_id, body, fmt in zip(pdf["doc_id"], pdf["body"], pdf["format"]):
-            needs = resource_needs(parse_document(body, fmt) or {})
-            waves, cyclic = waves_and_cycles(needs)
-            rows += [(doc_id, n, waves.get(n), n in cyclic) for n in needs]
-        out = pd.DataFrame(rows, columns=["doc_id", "resource", "wave", "on_cycle"])
-        yield out.astype({"doc_id": "int64", "wave": "Int32", "on_cycle": "bool"})
+    "Depends on" is closed in steps of doubled length. The closure has at most
+    the square of one template's resources per document, so pass only the needs
+    that are left when everything that can be created is taken away.
+    """
+    reach, before = needs, -1
+    while (count := reach.count()) != before:
+        before = count
+        further = reach.select(F.col("user").alias("needed"), F.col("needed").alias("end"))
+        longer = reach.join(further, "needed").select("user", F.col("end").alias("needed"))
+        reach = checkpoint(reach.unionByName(longer).distinct())
+    return reach.where("user = needed").select(F.col("user").alias("entry"))
 
 
-def template_create_order(docs: DataFrame) -> DataFrame:
-    """One row per resource of every document that parses: its wave from 0, and whether it is on a cycle.
+def template_create_order(parsed: DataFrame) -> DataFrame:
+    """One row per resource of every parsed document: its wave from 0, and whether it is on a cycle.
 
     ``wave`` is null for resources on a cycle and for all that depend on one.
     References to parameters, conditions and undeclared names do not count.
     """
-    return docs.select("doc_id", "body", "format").mapInPandas(
-        _order_batches, "doc_id long, resource string, wave int, on_cycle boolean"
+    resources = parsed.where("row_kind = 'decl' AND section = 'Resources'").select(
+        F.struct("doc_id", F.col("name").alias("resource")).alias("entry")
+    )
+    needs = checkpoint(resource_needs(parsed))
+    ready = checkpoint(resources.distinct().join(_entries(needs, "user"), "entry", "left_anti"))
+    waves = []
+    while not ready.isEmpty():
+        waves.append(ready.withColumn("wave", F.lit(len(waves))))
+        rest = checkpoint(needs.join(ready.withColumnRenamed("entry", "needed"), "needed", "left_anti"))
+        ready = checkpoint(_entries(needs, "user").join(_entries(rest, "user"), "entry", "left_anti"))
+        needs = rest
+    waves += [df.withColumn("wave", F.lit(None)) for df in (_entries(needs, "user"), resources_on_cycles(needs))]
+    settled = reduce(DataFrame.unionByName, [df.withColumn("on_cycle", F.lit(df is waves[-1])) for df in waves])
+    return settled.groupBy("entry").agg(F.max("wave").alias("wave"), F.bool_or("on_cycle").alias("on_cycle")).select(
+        "entry.doc_id", "entry.resource", "wave", "on_cycle"
     )

@@ -11,6 +11,7 @@ splitting) is ordinary Spark.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +37,9 @@ PARSED_SCHEMA = T.StructType(
     ]
 )
 
+# ${Name} or ${Name.Attribute} in a Fn::Sub text; ${!Name} stands for the text ${Name}.
+_PLACEHOLDER = re.compile(r"\$\{([^!}][^}]*)\}")
+
 _LOADER = None
 
 
@@ -81,6 +85,22 @@ def _yaml_loader():
     return Loader
 
 
+def _contains_itself(doc) -> bool:
+    """Whether a YAML alias puts a list or mapping inside itself."""
+    open_nodes, ahead = set(), [(doc, False)]
+    while ahead:
+        node, done = ahead.pop()
+        if done:
+            open_nodes.discard(id(node))
+        elif id(node) in open_nodes:
+            return True
+        elif isinstance(node, (dict, list)):
+            open_nodes.add(id(node))
+            ahead.append((node, True))
+            ahead += [(v, False) for v in (node.values() if isinstance(node, dict) else node)]
+    return False
+
+
 def parse_document(body: str, fmt: str):
     """The document as Python data, or None when it does not parse to a mapping."""
     try:
@@ -90,6 +110,8 @@ def parse_document(body: str, fmt: str):
             import yaml
 
             doc = yaml.load(body, Loader=_yaml_loader())
+            if "*" in body and _contains_itself(doc):
+                return None
     except Exception:
         return None
     return doc if isinstance(doc, dict) else None
@@ -111,42 +133,50 @@ def key_text(k) -> str:
     return k if isinstance(k, str) else _text(k)[0]
 
 
-def _leaves(node, parts):
-    if isinstance(node, dict):
+def _leaves(node) -> Iterator[tuple[str, object]]:
+    """(path, value) of every scalar below ``node``; deep documents need no deep call stack."""
+    ahead = [((), node)]
+    while ahead:
+        parts, node = ahead.pop()
+        if isinstance(node, dict):
+            ahead += [((*parts, key_text(k)), v) for k, v in node.items()]
+        elif isinstance(node, list):
+            ahead += [((*parts, str(i)), v) for i, v in enumerate(node)]
+        else:
+            yield ".".join(parts), node
+
+
+def references(entry, section: str) -> Iterator[tuple[str, str]]:
+    """(kind, target) pairs under one entry.
+
+    ``Sub`` stands for a name in a ``Fn::Sub`` text; names that the call defines itself don't count.
+    """
+    ahead = [entry]
+    while ahead:
+        node = ahead.pop()
+        if isinstance(node, list):
+            ahead += node
+        if not isinstance(node, dict):
+            continue
         for k, v in node.items():
-            yield from _leaves(v, parts + [key_text(k)])
-    elif isinstance(node, list):
-        for i, v in enumerate(node):
-            yield from _leaves(v, parts + [str(i)])
-    else:
-        yield parts, node
-
-
-def references(node, section, at_entry=True):
-    """(kind, target) pairs under one entry."""
-    if isinstance(node, list):
-        for v in node:
-            yield from references(v, section, False)
-        return
-    if not isinstance(node, dict):
-        return
-    for k, v in node.items():
-        if k == "Ref" and isinstance(v, str):
-            yield "Ref", v
-        elif k == "Fn::GetAtt":
-            if isinstance(v, list) and v and isinstance(v[0], str):
-                yield "GetAtt", v[0]
-            elif isinstance(v, str):
-                yield "GetAtt", v.split(".", 1)[0]
-        elif k == "Fn::If" and isinstance(v, list) and v and isinstance(v[0], str):
-            yield "If", v[0]
-        elif k == "Condition" and isinstance(v, str) and section in ("Resources", "Outputs"):
-            yield "Condition", v
-        elif k == "DependsOn" and at_entry and section == "Resources":
-            for t in [v] if isinstance(v, str) else v if isinstance(v, list) else []:
-                if isinstance(t, str):
-                    yield "DependsOn", t
-        yield from references(v, section, False)
+            first = v[0] if isinstance(v, list) and v else v
+            if k == "Ref" and isinstance(v, str):
+                yield "Ref", v
+            elif k == "Fn::GetAtt" and isinstance(first, str):
+                yield "GetAtt", first if isinstance(v, list) else v.split(".", 1)[0]
+            elif k == "Fn::If" and isinstance(v, list) and isinstance(first, str):
+                yield "If", first
+            elif k == "Fn::Sub" and isinstance(first, str):
+                own = v[1] if isinstance(v, list) and len(v) > 1 and isinstance(v[1], dict) else {}
+                own = {key_text(x) for x in own}
+                for name in _PLACEHOLDER.findall(first):
+                    if not own & {name, name.partition(".")[0]}:
+                        yield "Sub", name.partition(".")[0]
+            elif k == "Condition" and isinstance(v, str) and section in ("Resources", "Outputs"):
+                yield "Condition", v
+            elif k == "DependsOn" and node is entry and section == "Resources":
+                yield from (("DependsOn", t) for t in (v if isinstance(v, list) else [v]) if isinstance(t, str))
+            ahead.append(v)
 
 
 def document_rows(doc_id: int, body: str, fmt: str):
@@ -162,15 +192,15 @@ def document_rows(doc_id: int, body: str, fmt: str):
                 name = key_text(name_key)
                 if section in DECLARING_SECTIONS:
                     yield (doc_id, "decl", section, name, None, None, None)
-                for parts, leaf in _leaves(entry, []):
+                for path, leaf in _leaves(entry):
                     value, vtype = _text(leaf)
-                    yield (doc_id, "leaf", section, name, ".".join(parts), value, vtype)
+                    yield (doc_id, "leaf", section, name, path, value, vtype)
                 for kind, target in set(references(entry, section)):
                     yield (doc_id, "ref", section, name, kind, target, None)
         elif isinstance(sec, list):
-            for parts, leaf in _leaves(sec, []):
+            for path, leaf in _leaves(sec):
                 value, vtype = _text(leaf)
-                yield (doc_id, "leaf", section, None, ".".join(parts), value, vtype)
+                yield (doc_id, "leaf", section, None, path, value, vtype)
         elif sec is not None:
             value, vtype = _text(sec)
             yield (doc_id, "leaf", section, None, "", value, vtype)
@@ -205,8 +235,11 @@ def template_parse_errors(docs: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def template_references(parsed: DataFrame) -> DataFrame:
-    """Every reference between entries and whether the document declares its target."""
-    refs = parsed.where(F.col("row_kind") == "ref").select(
+    """Every reference between entries and whether the document declares its target.
+
+    Names in ``Fn::Sub`` texts are no entries of this list.
+    """
+    refs = parsed.where("row_kind = 'ref' AND path != 'Sub'").select(
         "doc_id", "section", F.col("name").alias("source"), F.col("path").alias("kind"),
         F.col("value").alias("target"),
     ).distinct()
@@ -223,6 +256,51 @@ def template_references(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _entry_key():
+    """(document, entry) as one column, to be joined on as a pair."""
+    return F.struct("doc_id", F.col("name").alias("resource"))
+
+
+def resource_needs(parsed: DataFrame) -> DataFrame:
+    """(user, needed) pairs of resources of one document, each a struct of doc_id and resource."""
+    declared = parsed.where("row_kind = 'decl' AND section = 'Resources'").select(_entry_key().alias("needed"))
+    named = parsed.where("row_kind = 'ref' AND section = 'Resources' AND path IN ('Ref', 'GetAtt', 'DependsOn', 'Sub')")
+    named = named.select(
+        _entry_key().alias("user"), F.struct("doc_id", F.col("value").alias("resource")).alias("needed")
+    )
+    return named.join(declared, "needed", "left_semi").select("user", "needed").distinct()
+
+
+def shared_resources(parsed: DataFrame) -> DataFrame:
+    """Resources that another document defines with the same paths and values.
+
+    An entry is known by sums of hashes of its (path, value) pairs, so neither
+    its name nor the order of its keys matters and no entry is gathered in a row.
+    Entries without a scalar are left out.
+    """
+    pair = F.sha2(F.to_json(F.struct("path", "value"), {"ignoreNullFields": "false"}), 256)
+    part = lambda i: F.conv(F.substring(pair, 15 * i + 1, 15), 16, 10).cast("decimal(20,0)")
+    leaves = parsed.where("row_kind = 'leaf' AND section = 'Resources' AND name IS NOT NULL")
+    entries = leaves.groupBy("doc_id", F.col("name").alias("resource")).agg(
+        F.struct(F.count(F.lit(1)), *[F.sum(part(i)) for i in range(3)]).alias("content")
+    )
+    groups = entries.groupBy("content").agg(
+        F.min(F.struct("doc_id", "resource")).alias("first"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.count_distinct("doc_id").alias("n_docs"),
+        F.count(F.lit(1)).alias("n_resources"),
+    )
+    shared = groups.where("last_doc_id != first.doc_id").drop("last_doc_id")
+    return entries.join(shared, "content").select(
+        "doc_id",
+        "resource",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.resource").alias("first_resource"),
+        "n_docs",
+        "n_resources",
+    )
+
+
 def resource_types(parsed: DataFrame) -> DataFrame:
     """Distinct resource types per document, split into service and kind."""
     types = parsed.where(

@@ -145,7 +145,7 @@ def server_peak_sessions(records: DataFrame) -> DataFrame:
     server is spread over its days.
     """
     sessions = records.select(
-        "session_id", F.split("source_file", "/")[1].alias("server"), "start_time", "end_time"
+        "session_id", F.get(F.split("source_file", "/"), 1).alias("server"), "start_time", "end_time"
     )
     sessions = sessions.where("end_time > start_time AND server IS NOT NULL").dropDuplicates(["session_id"])
     changes = sessions.select(

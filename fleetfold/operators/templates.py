@@ -29,7 +29,7 @@ def scan_kv_templates(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         strip_ws(F.substring_index("line", ":", 1)).alias("key"),
-        strip_ws(F.regexp_extract("line", r"^[^:]*:(.*)$", 1)).alias("value"),
+        strip_ws(F.regexp_extract("line", r"(?s)^[^:]*:(.*)$", 1)).alias("value"),
     )
     return kv.groupBy("file_path", "key").agg(
         F.max_by("value", F.col("line_no")).alias("value"), F.max("line_no").alias("line_no")
@@ -48,8 +48,8 @@ def scan_inventory_templates(lines: DataFrame) -> DataFrame:
     ini = ini.where(
         (F.col("text") != "") & ~F.col("text").startswith("#") & ~F.col("text").startswith(";")
     )
-    header = F.regexp_extract("text", r"^\[(.*)\]$", 1)
-    is_header = F.col("text").rlike(r"^\[.*\]$")
+    header = F.regexp_extract("text", r"(?s)^\[(.*)\]\z", 1)
+    is_header = F.col("text").rlike(r"(?s)^\[.*\]\z")
     tagged = carry_forward(
         ini.withColumn("is_header", is_header),
         ["file_path"],
@@ -65,7 +65,7 @@ def scan_inventory_templates(lines: DataFrame) -> DataFrame:
         "section",
         F.when(body, F.col("line_no")).alias("line_no"),
         F.when(body, strip_ws(F.regexp_extract("text", r"^([^=:]*)", 1))).alias("key"),
-        F.when(body & (delim != ""), strip_ws(F.regexp_extract("text", r"^[^=:]*[=:](.*)$", 1))).alias(
+        F.when(body & (delim != ""), strip_ws(F.regexp_extract("text", r"(?s)^[^=:]*[=:](.*)$", 1))).alias(
             "value"
         ),
     )

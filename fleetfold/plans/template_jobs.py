@@ -73,4 +73,9 @@ def resource_types(spark: SparkSession, root: str) -> DataFrame:
 
 def template_create_order(spark: SparkSession, root: str) -> DataFrame:
     """In which wave each resource can be created, and which ones a cycle keeps from it."""
-    return create_order.template_create_order(_docs(spark, root))
+    return create_order.template_create_order(checkpoint(documents.parse_documents(_docs(spark, root))))
+
+
+def shared_template_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resources that several templates define identically."""
+    return documents.shared_resources(documents.parse_documents(_docs(spark, root)))

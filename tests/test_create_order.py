@@ -45,7 +45,8 @@ def test_waves_and_cycles_of_a_small_document(spark):
         (3, "json", "{"),
         (4, "yaml", "Resources: none\n"),
     ]
-    found = template_create_order(spark.createDataFrame(rows, "doc_id long, format string, body string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, format string, body string")
+    found = template_create_order(documents.parse_documents(docs)).collect()
     assert {r.resource: (r.wave, r.on_cycle) for r in found if r.doc_id == 1} == EXPECTED
     assert {r.resource: r.wave for r in found if r.doc_id == 2} == {"A": 2, "B": 1, "C": 0}
     assert {r.doc_id for r in found} == {1, 2}
@@ -77,7 +78,7 @@ def test_order_matches_repeated_relaxation(spark, request, folder):
         if longer == waves:
             break
         waves = longer
-    found = template_create_order(docs).collect()
+    found = template_create_order(parsed).collect()
     assert len(found) == len(needs)
     assert {(r.doc_id, r.resource): (r.wave, r.on_cycle) for r in found} == {
         n: (waves.get(n), n in below[n]) for n in needs

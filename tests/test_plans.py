@@ -1,5 +1,7 @@
 """Physical plans: Python runs only in the document decoder, and no job pairs rows blindly."""
 
+from inspect import signature
+
 import pytest
 
 from fleetfold.plans import backup_jobs, record_jobs, settings_jobs, template_jobs
@@ -17,7 +19,8 @@ WRITING = {
     "update_field_catalog",
     "flatten_templates",
 }
-PYTHON_ALLOWED = {"template_parse_errors", "template_references", "resource_types"}
+PYTHON_ALLOWED = {"template_parse_errors", "template_references", "resource_types", "shared_template_resources"}
+SHEET = 1  # for jobs that take one sheet
 
 JOBS = []
 for mod in (settings_jobs, record_jobs, backup_jobs, template_jobs):
@@ -36,7 +39,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name,fn", JOBS, ids=[n for n, _ in JOBS])
 def test_plan_shape(spark, sf001, name, fn):
-    plan = _plan(fn(spark, sf001))
+    plan = _plan(fn(spark, sf001, SHEET) if "sheet_id" in signature(fn).parameters else fn(spark, sf001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
