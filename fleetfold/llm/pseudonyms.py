@@ -31,7 +31,7 @@ _ABROAD = (
 # Phone numbers that begin with the 0 for calls within a country.
 _TRUNK = r"(?<!\d)(?<!\d[ .-])(?:0[1-9](?:[ .-]\d\d){4}|\(?0\d{1,4}\)?[ -]\d{3,4}[ -]\d{4})(?![ .-]?\d)"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])",
