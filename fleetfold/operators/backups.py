@@ -12,6 +12,8 @@ defaults of the fleet these backups come from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -429,6 +431,45 @@ def extract_access_settings(
     return per_host.select(*HOST_KEYS, F.inline(F.array(*facts))).where("hit").select(*FACT_COLS)
 
 
+def staged_facts(tree: DataFrame, detected: DataFrame, args: DataFrame, detected_all: DataFrame) -> DataFrame:
+    """Facts of every host folder with the ``stage`` that found them; a later stage overrides an earlier one."""
+    found = [
+        extract_timezone(tree),
+        extract_service_settings(tree, args, detected),
+        extract_tls_paths(args, detected),
+        extract_retention(tree, detected),
+        extract_access_settings(tree, detected_all),
+    ]
+    return reduce(DataFrame.unionByName, [df.withColumn("stage", F.lit(i)) for i, df in enumerate(found)])
+
+
+# Facts that name the hosts whose services a host uses.
+PEER_FACTS = {"cyl_host": "cyl", "cyl_list": "cyl", "qams_cyl_list": "cyl", "tcs_host": "tcs"}
+
+
+def service_topology(tree: DataFrame, detected: DataFrame, args: DataFrame) -> DataFrame:
+    """Which host uses which host's storage (``cyl``) and front-end (``tcs``) services, per host folder.
+
+    A peer is ``ok`` if a folder of that host, at the same site, has the service's
+    role, ``no_role`` if none of its folders has it, and ``unknown_host`` without a
+    folder. ``localhost`` is the host itself; ports are left out.
+    """
+    detected_all = detected.unionByName(qams_roles(args, detected))
+    facts = staged_facts(tree, detected, args, detected_all).where(F.col("field").isin(*PEER_FACTS))
+    facts = facts.groupBy(*HOST_KEYS, "field").agg(F.max_by("value", "stage").alias("value"))
+    service = reduce(lambda c, f: c.when(F.col("field") == f, PEER_FACTS[f]), PEER_FACTS, F)
+    named = facts.select(*HOST_KEYS, service.alias("service"), F.explode(F.split("value", ",")).alias("named"))
+    named = named.withColumn("named", strip_ws(F.substring_index("named", ":", 1))).where("named != ''")
+    peer = F.when(F.col("named") == "localhost", F.col("host")).otherwise(F.col("named"))
+    uses = named.select(*HOST_KEYS, "service", peer.alias("peer")).distinct()
+    hosts = tree.select("site", F.col("host").alias("peer")).distinct()
+    roles = detected.select("site", F.col("host").alias("peer"), F.col("role").alias("service")).distinct()
+    uses = uses.join(hosts.withColumn("known", F.lit(True)), ["site", "peer"], "left")
+    uses = uses.join(roles.withColumn("fit", F.lit(True)), ["site", "peer", "service"], "left")
+    status = F.when(F.col("known").isNull(), "unknown_host").when(F.col("fit").isNull(), "no_role").otherwise("ok")
+    return uses.select(*HOST_KEYS, "service", "peer", status.alias("status"))
+
+
 def collect_host_facts(
     tree: DataFrame, detected: DataFrame | None = None, args: DataFrame | None = None
 ) -> DataFrame:
@@ -446,17 +487,7 @@ def collect_host_facts(
     if args is None:
         args = parse_process_args(tree)
     detected_all = detected.unionByName(qams_roles(args, detected))
-    staged = [
-        extract_timezone(tree),
-        extract_service_settings(tree, args, detected),
-        extract_tls_paths(args, detected),
-        extract_retention(tree, detected),
-        extract_access_settings(tree, detected_all),
-    ]
-    facts = None
-    for stage, df in enumerate(staged):
-        df = df.withColumn("stage", F.lit(stage))
-        facts = df if facts is None else facts.unionByName(df)
+    facts = staged_facts(tree, detected, args, detected_all)
     per_host = detected_all.groupBy("site", "host").agg(
         F.max_by("vdr_tech", F.struct("host_dir", "line_no", "vdr_tech")).alias("vdr_tech"),
         F.array_sort(F.collect_set(F.struct("line_no", "role"))).alias("roles"),
@@ -479,7 +510,7 @@ def collect_host_facts(
                 ),
             )
         ),
-    ).withColumns({"stage": F.lit(len(staged)), "host_dir": F.lit("")})
+    ).withColumns({"stage": F.lit(99), "host_dir": F.lit("")})
     merged = facts.select("site", "host", "field", "value", "stage", "host_dir").unionByName(ident)
     return merged.groupBy("site", "host", "field").agg(
         F.max_by("value", F.struct("stage", "host_dir", "value")).alias("value")

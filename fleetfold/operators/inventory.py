@@ -3,7 +3,7 @@
 Inventory rows are (sheet_id, market, section, member); a null member marks a
 section that exists without members. Files are rows (…, path, content): one row
 per logical file, rendered with ordered ``array_sort``/``array_join`` so the text
-is deterministic, and written by :mod:`fleetfold.sinks`.
+is deterministic.
 """
 
 from __future__ import annotations
@@ -143,12 +143,22 @@ def ini_lines(inventory: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _inventory_path():
+    return F.concat(F.lit("production_"), F.lower("market")).alias("path")
+
+
+def inventory_file_lines(inventory: DataFrame) -> DataFrame:
+    """The files of :func:`write_inventory_files` as ordered lines (sheet_id, path, order, line).
+
+    Markets whose lower-cased names meet on one path follow each other whole.
+    """
+    market = F.array(F.coalesce(F.col("market"), F.lit("")))
+    return ini_lines(inventory, ["sheet_id", "market"]).select(
+        "sheet_id", _inventory_path(), F.concat(market, "order").alias("order"), "line"
+    )
+
+
 def write_inventory_files(inventory: DataFrame) -> DataFrame:
     """One ``production_<market>`` inventory file per sheet and market."""
     files = render_ini(inventory, ["sheet_id", "market"])
-    return files.select(
-        "sheet_id",
-        "market",
-        F.concat(F.lit("production_"), F.lower("market")).alias("path"),
-        "content",
-    )
+    return files.select("sheet_id", "market", _inventory_path(), "content")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfold.functions import strip_ws
@@ -94,52 +94,60 @@ def _var_path(global_name: str = "fleet"):
     )
 
 
-def _csv_field(c):
-    """Quote a CSV field when it holds a comma, quote or line break."""
-    c = F.coalesce(c, F.lit(""))
-    needs = c.rlike('[",\\r\\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+META_COLUMNS = ("server_type", "field", "default_value", "mandatory")
 
 
-def export_matrix(fields: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every sheet's field-by-host table as CSV lines, one column per host.
+def sheet_table_cells(fields: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every cell of each sheet's field-by-host table (sheet_id, row_pos, col_pos, value).
 
-    Rows are (sheet_id, row_pos, line): row 0 is the header (field, server type,
-    default value, mandatory, then host headers in column order); row
-    ``field_pos + 1`` holds a field's metadata and its cell of every host. A host
-    list is one sheet wide, which is the width of the file itself.
+    Row 0 is the header: four metadata names, then the host headers in column
+    order. Below it, each field position that the sheet has in either table has a
+    row, in order. Text is as stored, and what a table lacks is null. One row per
+    cell, so a sheet can have any number of hosts; only the places of rows and
+    columns are numbered per sheet.
     """
-    hosts = cells.groupBy("sheet_id").agg(
-        F.array_sort(F.collect_set(F.struct("host_pos", "host"))).alias("hosts")
+    sheets = fields.select("sheet_id").union(cells.select("sheet_id")).distinct()
+    names = F.array(*[F.lit(c.replace("_", " ")) for c in META_COLUMNS])
+    header = sheets.select("sheet_id", F.lit(0).alias("row_pos"), F.posexplode(names).alias("col_pos", "value"))
+
+    def numbered(places: DataFrame, by: str, out: str, first: int) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("sheet_id").orderBy(by))
+        return places.withColumn(out, number + (first - 1))
+
+    hosts = cells.groupBy("sheet_id", "host_pos").agg(F.min("host").alias("host"))
+    hosts = numbered(hosts, "host_pos", "col_pos", len(META_COLUMNS))
+    places = fields.select("sheet_id", "field_pos").union(cells.select("sheet_id", "field_pos")).distinct()
+    places = numbered(places, "field_pos", "row_pos", 1)
+
+    known = fields.groupBy("sheet_id", "field_pos").agg(F.max(F.struct(*META_COLUMNS)).alias("meta"))
+    meta = places.join(known, ["sheet_id", "field_pos"], "left").select(
+        "sheet_id", "row_pos", F.posexplode(F.array(*[F.col(f"meta.{c}") for c in META_COLUMNS])).alias("col_pos", "value")
     )
-    meta_cols = ["field", "server_type", "default_value", "mandatory"]
-    header = hosts.select(
-        "sheet_id",
-        F.lit(0).alias("row_pos"),
-        F.concat_ws(
-            ",",
-            *[F.lit(c.replace("_", " ")) for c in meta_cols],
-            F.transform("hosts", lambda h: _csv_field(h["host"])),
-        ).alias("line"),
-    )
-    values = cells.groupBy("sheet_id", "field_pos").agg(
-        F.map_from_entries(F.collect_list(F.struct("host_pos", "value"))).alias("by_pos")
-    )
-    body = (
-        fields.select("sheet_id", "field_pos", *meta_cols)
-        .join(values, ["sheet_id", "field_pos"], "left")
-        .join(hosts, "sheet_id")
-        .select(
-            "sheet_id",
-            (F.col("field_pos") + 1).alias("row_pos"),
-            F.concat_ws(
-                ",",
-                *[_csv_field(F.col(c)) for c in meta_cols],
-                F.transform("hosts", lambda h: _csv_field(F.element_at("by_pos", h["host_pos"]))),
-            ).alias("line"),
-        )
-    )
-    return header.unionByName(body)
+    values = cells.groupBy("sheet_id", "field_pos", "host_pos").agg(F.max("value").alias("value"))
+    grid = places.join(hosts.select("sheet_id", "host_pos", "col_pos"), "sheet_id")
+    grid = grid.join(values, ["sheet_id", "field_pos", "host_pos"], "left")
+    columns = ["sheet_id", "row_pos", "col_pos", "value"]
+    host_header = hosts.select("sheet_id", F.lit(0).alias("row_pos"), "col_pos", F.col("host").alias("value"))
+    return header.union(host_header).union(meta).union(grid.select(*columns))
+
+
+def sheet_table_lines(table: DataFrame) -> DataFrame:
+    """The cells of :func:`sheet_table_cells` as one array per line (sheet_id, line_no, cells)."""
+    cell = F.struct("col_pos", "value")
+    lines = table.groupBy("sheet_id", F.col("row_pos").alias("line_no")).agg(F.array_sort(F.collect_list(cell)).alias("c"))
+    return lines.select("sheet_id", "line_no", F.col("c.value").alias("cells"))
+
+
+def csv_pieces(table: DataFrame) -> DataFrame:
+    """``table`` with ``piece``: the cell as it stands in a CSV file, with what comes before and after it.
+
+    A field is quoted if it holds a comma, quote or line break, so the pieces of a
+    sheet, in order, make up its file and no line is ever put together.
+    """
+    value = F.coalesce("value", F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    before = F.when(F.col("col_pos") > 0, ",").when(F.col("row_pos") > 0, "\n").otherwise("")
+    return table.withColumn("piece", F.concat(before, F.when(value.rlike('[",\\r\\n]'), quoted).otherwise(value)))
 
 
 def export_sheet_wide(fields: DataFrame, cells: DataFrame, sheet_id: int) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfold.operators import backups, catalog
+from fleetfold.operators import backups, catalog, render
+from fleetfold.plans.settings_jobs import write_csv_sheets
 from fleetfold.session import checkpoint, work_dir
-from fleetfold.sinks import write_line_files
 from fleetfold.sources.tables import read_table
 
 
@@ -80,6 +80,13 @@ def host_facts(spark: SparkSession, root: str) -> DataFrame:
     return backups.collect_host_facts(tree, detected, args)
 
 
+def service_topology(spark: SparkSession, root: str) -> DataFrame:
+    """Which backed-up host uses which other host's services, and whether that host can serve it."""
+    tree = stored_tree(spark, root)
+    detected = checkpoint(backups.detect_roles(tree))
+    return backups.service_topology(tree, detected, checkpoint(backups.parse_process_args(tree)))
+
+
 def collect_host_facts(spark: SparkSession, root: str) -> DataFrame:
     return host_facts(spark, root)
 
@@ -92,17 +99,17 @@ def attach_host_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def backups_to_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """Whole backup job: extract facts, extend each sheet and write it as CSV per sheet."""
-    from fleetfold.operators import render
+def backups_to_sheet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole backup job: extract facts, extend each sheet and write it as ``<sheet>.csv``.
 
+    ``out`` is the folder for the files; without it they go below the checkpoint folder.
+    """
     fields = read_table(spark, root, "sheet_fields")
     cells = read_table(spark, root, "sheet_cells")
     facts = checkpoint(host_facts(spark, root))
     added = checkpoint(catalog.attach_host_facts(fields, cells, facts))
     rebuilt = cells.unionByName(added.select(*cells.columns))
-    lines = render.export_matrix(fields, rebuilt)
-    write_line_files(lines, work_dir(spark, "rebuilt_sheets"), ["sheet_id"], "row_pos")
+    write_csv_sheets(render.sheet_table_cells(fields, rebuilt), out or work_dir(spark, "rebuilt_sheets"))
     return added
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetfold.operators import factor, inventory, matrix, render, validate
 from fleetfold.session import checkpoint, work_dir
-from fleetfold.sinks import write_line_files, write_text_files
+from fleetfold.sinks import write_text_files, write_workbooks
+from fleetfold.sources import workbooks
 from fleetfold.sources.tables import read_table
 
 
@@ -126,37 +127,62 @@ def build_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
 
 
+def _sheet_path(path: str = "path"):
+    return F.concat_ws("/", F.col("sheet_id").cast("string"), path)
+
+
 def write_inventory_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Render every sheet's market inventories and write them under the sheet's folder.
+    """Render every sheet's market inventories and write them as ``<sheet>/production_<market>``.
 
-    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    ``out`` is the folder for the files; without it they go below the checkpoint folder.
     """
-    inv = inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines"))
-    files = checkpoint(inventory.write_inventory_files(inv))
-    write_text_files(files, out or work_dir(spark, "inventories"), ["sheet_id", "path"])
-    return files
+    inv = checkpoint(inventory.build_inventory(_cells(spark, root), read_table(spark, root, "template_lines")))
+    lines = inventory.inventory_file_lines(inv)
+    text = F.concat("line", F.lit("\n"))
+    write_text_files(lines, out or work_dir(spark, "inventories"), _sheet_path(), text, ["order"])
+    return inventory.write_inventory_files(inv)
 
 
 def write_var_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Factor every sheet and write one variable file per layer owner.
+    """Factor every sheet and write one variable file per layer owner, such as ``<sheet>/host_vars/<host>.yml``.
 
-    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    ``out`` is the folder for the files; without it they go below the checkpoint folder.
     """
-    layers = factor_hierarchy(spark, root)
-    named = render.name_owners(layers, filled_settings(spark, root))
-    files = checkpoint(render.write_var_files(named))
-    write_text_files(files, out or work_dir(spark, "var_files"), ["sheet_id", "path"])
-    return files
+    settings = checkpoint(filled_settings(spark, root))
+    layers = factor.factor_hierarchy(settings, matrix.field_names(_fields(spark, root)))
+    named = checkpoint(render.name_owners(_write_layers(spark, layers, "layers"), settings))
+    text = F.concat("line", F.lit("\n"))
+    lines = render.var_file_lines(named)
+    write_text_files(lines, out or work_dir(spark, "var_files"), _sheet_path(), text, ["order"])
+    return render.write_var_files(named)
+
+
+def write_csv_sheets(table: DataFrame, out: str) -> None:
+    """Write every sheet of :func:`render.sheet_table_cells` as ``<sheet>.csv``, cell by cell."""
+    path = F.concat(F.col("sheet_id").cast("string"), F.lit(".csv"))
+    write_text_files(render.csv_pieces(table), out, path, F.col("piece"), ["row_pos", "col_pos"])
 
 
 def export_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every sheet's field-by-host table as CSV lines, written one file per sheet.
+    """Every cell of each sheet's field-by-host table, and one CSV file per sheet.
+
+    ``out`` is the folder for the files; without it they go below the checkpoint folder.
+    """
+    table = checkpoint(render.sheet_table_cells(_fields(spark, root), _cells(spark, root)))
+    write_csv_sheets(table, out or work_dir(spark, "matrices"))
+    return table
+
+
+def export_all_sheets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The lines of every sheet's table, and one workbook per sheet that can be edited and uploaded again.
 
-    ``out`` is a new folder for the files; without it they go below the checkpoint folder.
+    ``out`` is the folder for the workbooks ``<sheet>.xlsx``; without it they go below
+    the checkpoint folder.
     """
-    lines = checkpoint(render.export_matrix(_fields(spark, root), _cells(spark, root)))
-    write_line_files(lines, out or work_dir(spark, "matrices"), ["sheet_id"], "row_pos")
-    return lines
+    table = checkpoint(render.sheet_table_cells(_fields(spark, root), _cells(spark, root)))
+    path = F.concat(F.col("sheet_id").cast("string"), F.lit(".xlsx"))
+    write_workbooks(table.withColumn("path", path), out or work_dir(spark, "sheets"), workbooks.DEFAULT_SHEET)
+    return render.sheet_table_lines(table)
 
 
 def export_sheet(spark: SparkSession, root: str, sheet_id: int) -> DataFrame:

@@ -1,99 +1,37 @@
 """Structured Streaming jobs that keep fleet tables current as files arrive.
 
-Each job reads a folder of files as a stream, keeps what it must remember in
-Spark's state store (the deciding poll per stack, the session ids already
-counted, the workbook keys already processed) and publishes a keyed table with
-``foreachBatch`` as a change log (:class:`ChangeLogTable`): a batch appends only
-its changed keys, under a folder named by its batch id that is never rewritten,
-so a batch replayed after a failure writes nothing twice; the stream checkpoint
-makes a restart resume where it stopped.
+Each job reads a folder of files as a stream and keeps what it must remember in
+Spark's state store: the deciding poll per stack, the session ids already
+counted, the workbook keys already processed. Every batch adds the rows that it
+changed to a Parquet table, under its batch number; readers take the latest row
+of each key. A batch that is repeated after a failure adds the same rows again,
+which changes nothing, and the stream checkpoint makes a restart resume where it
+stopped.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the complete ``<prefix><id>`` sub-folders of ``folder``, ascending."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-class ChangeLogTable:
-    """A keyed table published by a stream as a change log with periodic compaction.
-
-    Batch ``b`` appends only the rows whose keys changed to ``changes/batch=b``;
-    every ``compact_every`` batches the latest row per key is written once to
-    ``snapshot/v=b``. Readers take the newest snapshot plus later changes and
-    keep the latest row per key (a partial aggregate). A folder that is already
-    complete is never rewritten, so a batch replayed after a failure is a no-op.
-    """
-
-    def __init__(self, spark: SparkSession, table_dir: str, keys: list[str], schema, compact_every: int = 20):
-        self.spark = spark
-        self.dir = table_dir.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-        self.compact_every = compact_every
+def add_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add the rows that a batch changed, in new files."""
+    rows.write.parquet(f"{table_dir}/batch={batch_id}/attempt={uuid4().hex}")
 
-    def _read(self, path: str) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        return self.spark.read.parquet(path).select(*cols, F.col("_batch"))
 
-    def _latest(self, upto: int | None = None) -> DataFrame:
-        snaps = [v for v in _complete(self.spark, f"{self.dir}/snapshot", "v=") if upto is None or v <= upto]
-        base = snaps[-1] if snaps else -1
-        changes = [
-            b
-            for b in _complete(self.spark, f"{self.dir}/changes", "batch=")
-            if b > base and (upto is None or b <= upto)
-        ]
-        parts = [self._read(f"{self.dir}/snapshot/v={base}")] if snaps else []
-        parts += [self._read(f"{self.dir}/changes/batch={b}") for b in changes]
-        cols = [f.name for f in self.schema.fields]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).withColumn("_batch", F.lit(0).cast("long"))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        values = [c for c in cols if c not in self.keys]
-        row = F.struct(*values, "_batch")
-        latest = union.groupBy(*self.keys).agg(F.max_by(row, F.col("_batch")).alias("_r"))
-        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values], F.col("_r._batch").alias("_batch"))
+def create_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> None:
+    """Make sure that the table can be read before its first batch."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(f"{table_dir}/batch=-1/attempt=none")
 
-    def apply(self, batch_id: int, changed: DataFrame) -> None:
-        """Append one batch's changed rows, then compact when due."""
-        target = f"{self.dir}/changes/batch={batch_id}"
-        if not _exists(self.spark, f"{target}/_SUCCESS"):
-            cols = [f.name for f in self.schema.fields]
-            changed.select(*cols).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
-                "overwrite"
-            ).parquet(target)
-        snap = f"{self.dir}/snapshot/v={batch_id}"
-        if batch_id % self.compact_every == self.compact_every - 1 and not _exists(self.spark, f"{snap}/_SUCCESS"):
-            self._latest(upto=batch_id).write.mode("overwrite").parquet(snap)
 
-    def read(self) -> DataFrame:
-        """The current table: the latest row per key."""
-        cols = [f.name for f in self.schema.fields]
-        return self._latest().select(*cols)
+def latest_rows(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current table: the row of each key that the latest batch with it has."""
+    batch = T.StructField("batch", T.LongType())
+    rows = spark.read.schema(T.StructType([*schema.fields, batch])).parquet(table_dir)
+    values = [c for c in schema.names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*").select(*schema.names)

@@ -1,15 +1,18 @@
-"""The three streaming jobs: current stacks, session rollup and workbook uploads."""
+"""The streaming jobs: current stacks, session rollup, workbook uploads and workbook files."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetfold.functions import to_number
 from fleetfold.operators import stacks
+from fleetfold.sources import workbooks
 from fleetfold.sources.tables import SCHEMAS
-from fleetfold.streaming import ChangeLogTable
+from fleetfold.streaming import add_batch, create_table, latest_rows
 
 STACK_STATE = T.StructType(
     [
@@ -57,23 +60,24 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _use_disk_state(spark: SparkSession) -> None:
-    """Keep stream state in RocksDB (on local disk, checkpointed), not in executor heap.
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    """Run a stream over all files present, with its state on disk.
 
-    The counted-session and deciding-poll state grows with the data, so the
-    in-memory default would not hold at fleet scale. A provider the session has
-    chosen explicitly is kept.
+    The state grows with the data, so the in-memory store would not hold at fleet
+    scale. A store that the session has chosen itself is kept, and so is its
+    setting: a stream reads it when it starts.
     """
-    current = spark.conf.get(_STATE_PROVIDER, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER, ROCKSDB)
-
-
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    conf = spark.conf
+    chosen = conf.get(_STATE_PROVIDER, None)
+    in_memory = chosen is None or chosen.endswith("HDFSBackedStateStoreProvider")
+    if in_memory:
+        conf.set(_STATE_PROVIDER, ROCKSDB)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if in_memory:
+            conf.unset(_STATE_PROVIDER) if chosen is None else conf.set(_STATE_PROVIDER, chosen)
+    query.awaitTermination()
 
 
 def run_current_stacks(
@@ -89,10 +93,9 @@ def run_current_stacks(
 
     The state store keeps, per stack, the poll with the greatest
     (observed_at, seq); a late or repeated poll cannot replace it. Each batch
-    upserts the changed stacks into the versioned state table, which also keeps
-    deleted stacks so a late poll cannot bring one back.
+    adds the changed stacks to the state table, which also keeps deleted stacks so a
+    late poll cannot bring one back.
     """
-    _use_disk_state(spark)
     polls = _file_stream(spark, source, SCHEMAS["stack_events"], glob, max_files, recursive)
     row = F.struct(
         "observed_at",
@@ -103,17 +106,17 @@ def run_current_stacks(
     latest = polls.groupBy("stack_id").agg(F.max_by(row, F.struct("observed_at", "seq")).alias("r"))
     changed = latest.select("stack_id", "r.*")
 
-    table = ChangeLogTable(spark, table_dir, ["stack_id"], STACK_STATE)
+    create_table(spark, table_dir, STACK_STATE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch)
+        add_batch(batch, table_dir, batch_id)
 
-    _run(changed.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    _run(spark, changed.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def current_stacks_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published current-stack table: deleted stacks removed."""
-    state = ChangeLogTable(spark, table_dir, ["stack_id"], STACK_STATE).read()
+    state = latest_rows(spark, table_dir, STACK_STATE, ["stack_id"])
     return state.where(F.col("stack_status") != stacks.DELETED).select(
         "stack_id",
         stacks.stack_name().alias("stack_name"),
@@ -140,7 +143,6 @@ def run_session_rollup(
     late rows must still count. The aggregation is partial per batch before its
     shuffle, which keeps a hot subscriber cheap.
     """
-    _use_disk_state(spark)
     rec = _file_stream(spark, source, SCHEMAS["session_records"], glob, max_files, recursive)
     kept = rec.where(F.col("flag") == "False").select(
         "session_id", "subscriber", "conn_type", "bearers"
@@ -151,16 +153,16 @@ def run_session_rollup(
         F.sum(F.coalesce(to_number("bearers"), F.lit(0.0))).alias("bearers"),
     )
 
-    table = ChangeLogTable(spark, table_dir, ["subscriber"], ROLLUP)
+    create_table(spark, table_dir, ROLLUP)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch)
+        add_batch(batch, table_dir, batch_id)
 
-    _run(rollup.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    _run(spark, rollup.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def rollup_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ChangeLogTable(spark, table_dir, ["subscriber"], ROLLUP).read().orderBy("subscriber")
+    return latest_rows(spark, table_dir, ROLLUP, ["subscriber"]).orderBy("subscriber")
 
 
 WORKBOOK_SUFFIX = r"\.xlsx?$"
@@ -186,9 +188,8 @@ def run_uploads(
     Notifications for keys that do not end in ``.xlsx`` or ``.xls`` are skipped;
     repeated notifications are dropped by the state store. ``process_batch``
     receives the new uploads of a batch (with ``out_dir``) and runs the
-    workbook job for all of them at once; the upload registry is then upserted.
+    workbook job for all of them at once; then they are added to the upload registry.
     """
-    _use_disk_state(spark)
     ups = _file_stream(spark, source, SCHEMAS["uploads"], glob, max_files, recursive)
     new = (
         ups.where(F.col("object_key").rlike(WORKBOOK_SUFFIX))
@@ -196,7 +197,7 @@ def run_uploads(
         .select("object_key", "sheet_id", "bucket", "event_time", upload_out_dir().alias("out_dir"))
     )
 
-    table = ChangeLogTable(spark, table_dir, ["object_key"], UPLOADS)
+    create_table(spark, table_dir, UPLOADS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch is used by every output; without this its state would be computed for each.
@@ -204,12 +205,70 @@ def run_uploads(
         try:
             if process_batch is not None and not batch.isEmpty():
                 process_batch(batch, batch_id)
-            table.apply(batch_id, batch)
+            add_batch(batch, table_dir, batch_id)
         finally:
             batch.unpersist()
 
-    _run(new.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
+    _run(spark, new.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
 
 
 def uploads_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ChangeLogTable(spark, table_dir, ["object_key"], UPLOADS).read()
+    return latest_rows(spark, table_dir, UPLOADS, ["object_key"])
+
+
+WORKBOOKS = T.StructType(
+    [
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("delivery", T.StringType()),
+    ]
+)
+
+CONFIG_FILES = T.StructType(
+    [
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("delivery", T.StringType()),
+    ]
+)
+
+
+def run_workbook_configs(files: DataFrame, configure, table_dir: str, checkpoint: str) -> None:
+    """Turn workbook files into configuration files as they arrive.
+
+    ``files`` is a stream of (sheet_id, path, content). ``configure`` takes the
+    worksheet cells of one batch's readable workbooks, writes their configuration
+    files and returns them as (sheet_id, path, content). Two tables are kept below
+    ``table_dir``: ``workbooks`` has one row per delivered workbook, with the error of
+    one that could not be read, and ``files`` has what was made from each
+    delivery. The first is written last and names the delivery that counts, so
+    readers never see half of one, and a workbook delivered again replaces its
+    earlier files. Of copies within a batch one counts.
+    """
+    spark = files.sparkSession
+    create_table(spark, f"{table_dir}/workbooks", WORKBOOKS)
+    create_table(spark, f"{table_dir}/files", CONFIG_FILES)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        delivery = F.lit(uuid4().hex)
+        grid = workbooks.scan_workbooks(batch.dropDuplicates(["sheet_id"]))
+        made = configure(grid.where("error IS NULL"))
+        add_batch(made.select("sheet_id", "path", "content", delivery.alias("delivery")), f"{table_dir}/files", batch_id)
+        read = grid.groupBy("sheet_id", "path").agg(F.max("error").alias("error"))
+        add_batch(read.withColumn("delivery", delivery), f"{table_dir}/workbooks", batch_id)
+
+    _run(spark, files.writeStream.foreachBatch(handle), checkpoint)
+
+
+def delivered_workbooks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every workbook's latest delivery; ``error`` says why one could not be read."""
+    return latest_rows(spark, f"{table_dir}/workbooks", WORKBOOKS, ["sheet_id"])
+
+
+def config_file_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The configuration files (sheet_id, path, content) of every workbook's latest delivery."""
+    current = delivered_workbooks(spark, table_dir).select("sheet_id", "delivery")
+    made = spark.read.schema(CONFIG_FILES).parquet(f"{table_dir}/files")
+    return made.join(current, ["sheet_id", "delivery"], "left_semi").select("sheet_id", "path", "content")

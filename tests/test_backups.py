@@ -1,5 +1,6 @@
 """Backup facts: drift, new host columns and access settings match plain-Python versions; facts are keyed once."""
 
+from fleetfold.operators import backups
 from fleetfold.plans import backup_jobs
 
 
@@ -215,3 +216,30 @@ def test_service_settings_match_brute_force(spark, sf001, odd_dir):
         assert expected, root
         assert len(got) == len(expected)
         assert {tuple(r) for r in got} == expected
+
+
+def test_service_topology_of_a_small_site(spark):
+    config = "backups/site-{}/{}/etc/config.ini"
+    lines = [  # made up: two storage hosts, a front end with two folders, and peers that don't fit
+        (config.format(1, "m_1"), "1/label=cylinderd_COMMON_LTE"),
+        (config.format(1, "m_1"), "1/args=--port=7|--ne-db-connection= m_3 :5432"),
+        (config.format(1, "m_2_old"), "1/label=LSR_Server_COMMON_LTE"),
+        (config.format(1, "m_3"), "1/label=TcsTcpServer_COMMON_LTE"),
+        (config.format(1, "m_3"), "1/args=--cylinderd-address=m_1:1,m_2:2,m_9:3,localhost,"),
+        (config.format(1, "m_3_b"), "1/label=TcsTcpServer_COMMON_LTE"),
+        (config.format(1, "m_3_b"), "1/args=--cylinderd-address=m_1:1"),
+        (config.format(2, "m_9"), "1/label=cylinderd_COMMON_LTE"),
+    ]
+    rows = [(path, i, text) for i, (path, text) in enumerate(lines)]
+    tree = backups.scan_backup_tree(spark.createDataFrame(rows, "file_path string, line_no int, line string"))
+    found = backups.service_topology(tree, backups.detect_roles(tree), backups.parse_process_args(tree)).collect()
+    assert sorted((r.site, r.host_dir, r.service, r.peer, r.status) for r in found) == [
+        ("1", "m_1", "cyl", "m_1", "ok"),
+        ("1", "m_1", "tcs", "m_3", "ok"),
+        ("1", "m_3", "cyl", "m_1", "ok"),
+        ("1", "m_3", "cyl", "m_2", "no_role"),
+        ("1", "m_3", "cyl", "m_3", "no_role"),
+        ("1", "m_3", "cyl", "m_9", "unknown_host"),
+        ("1", "m_3_b", "cyl", "m_1", "ok"),
+        ("2", "m_9", "cyl", "m_9", "ok"),
+    ]

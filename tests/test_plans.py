@@ -14,6 +14,7 @@ WRITING = {
     "write_inventory_files",
     "write_var_files",
     "export_matrix",
+    "export_all_sheets",
     "load_session_records",
     "backups_to_sheet",
     "update_field_catalog",
@@ -28,7 +29,7 @@ for mod in (settings_jobs, record_jobs, backup_jobs, template_jobs):
         fn = getattr(mod, name)
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != mod.__name__:
             continue
-        if name in WRITING or name == "filled_settings":
+        if name in WRITING or name in ("filled_settings", "write_csv_sheets"):
             continue
         JOBS.append((name, fn))
 

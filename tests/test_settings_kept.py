@@ -73,8 +73,8 @@ def test_only_decimal_text_is_a_number(spark):
 
 def test_written_text_keeps_its_last_empty_line(spark, tmp_path):
     files = spark.createDataFrame([("a", "[x]\nh\n\n")], "name string, content string")
-    write_text_files(files, str(tmp_path / "out"), ["name"])
-    assert spark.read.text(str(tmp_path / "out"), wholetext=True).first().value == "[x]\nh\n\n"
+    write_text_files(files, str(tmp_path / "out"), F.col("name"), F.col("content"), [])
+    assert (tmp_path / "out" / "a").read_text() == "[x]\nh\n\n"
 
 
 def test_stream_jobs_read_a_table_of_part_files(spark, sf001, tmp_path):

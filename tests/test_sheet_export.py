@@ -30,8 +30,8 @@ def test_exported_sheets_read_back_as_their_cells(spark, sf001, tmp_path):
     settings_jobs.export_matrix(spark, sf001, out)
     cells = read_table(spark, sf001, "sheet_cells")
     sheet = cells.agg(F.min("sheet_id")).first()[0]
-    text = "".join(p.read_text() for p in (tmp_path / "sheets" / f"sheet_id={sheet}").glob("part-*"))
-    header, *rows = csv.reader(text.splitlines(keepends=True))
+    with open(tmp_path / "sheets" / f"{sheet}.csv", newline="") as file:
+        header, *rows = csv.reader(file)
     one = settings_jobs.export_sheet(spark, sf001, sheet)
     assert len(header) == len(one.columns) - 1  # the file has no column of positions
     assert [r[4:] for r in rows] == [[v or "" for v in r[5:]] for r in one.collect()]

@@ -3,8 +3,10 @@
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetfold.operators import records, stacks
+from fleetfold.streaming import add_batch, create_table, latest_rows
 from fleetfold.streaming import jobs as streams
 
 
@@ -68,22 +70,25 @@ def test_session_rollup_stream_counts_each_session_once(spark, sf001, odd_dir):
         assert _rows(got) == _rows(records.session_rollup(recs))
 
 
-def test_change_log_table_compacts_and_ignores_replays(spark):
-    from pyspark.sql import types as T
-
-    from fleetfold.streaming import ChangeLogTable
-
+def test_a_table_holds_the_latest_row_of_each_key(spark, tmp_path):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = ChangeLogTable(spark, tempfile.mkdtemp(prefix="log-test-"), ["k"], schema, compact_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4), ("c", 4)], [("a", 5)]]
+    table = str(tmp_path / "table")
+    create_table(spark, table, schema)
+    assert latest_rows(spark, table, schema, ["k"]).collect() == []
     expected = {}
-    for batch_id, rows in enumerate(batches):
-        table.apply(batch_id, spark.createDataFrame(rows, schema))
-        expected.update(dict(rows))
-        assert dict(tuple(r) for r in table.read().collect()) == expected
-    # Replaying an old batch with other rows changes nothing.
-    table.apply(1, spark.createDataFrame([("a", 99)], schema))
-    assert dict(tuple(r) for r in table.read().collect()) == expected
+    for batch_id, rows in enumerate([[("a", 1), ("b", None)], [("a", 2)], [("b", 4), ("c", 4)], [("a", None)]]):
+        for _ in range(1 + batch_id % 2):  # a batch repeated after a failure adds its rows again
+            add_batch(spark.createDataFrame(rows, schema), table, batch_id)
+        expected.update(rows)
+        assert dict(map(tuple, latest_rows(spark, table, schema, ["k"]).collect())) == expected
+
+
+def test_streams_leave_the_session_as_it_was(spark, sf001, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    source = f"{sf001}/stack_events.parque[t]"
+    streams.run_current_stacks(spark, source, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert spark.conf.get(name, None) == before
 
 
 def test_upload_stream_handles_each_workbook_once_across_restarts(spark, sf001, odd_dir):

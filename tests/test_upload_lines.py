@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-from urllib.parse import unquote
 
 from fleetfold.operators import factor, inventory, matrix, render
 from fleetfold.plans import upload_jobs
@@ -17,16 +16,15 @@ def _assemble(rows):
     return {k: "".join(line + "\n" for _, line in sorted(v)) for k, v in files.items()}
 
 
-def _read_back(out_root):
+def _read_back(out_root, out_dirs):
+    """{(out_dir, path): text} of every file below ``out_root``."""
     texts = {}
     for folder, _, names in os.walk(out_root):
         for name in names:
-            if name.startswith("part-"):
-                rel = os.path.relpath(folder, out_root).split(os.sep)
-                out_dir = unquote(rel[0].split("=", 1)[1])
-                path = unquote(rel[1].split("=", 1)[1])
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    texts[(out_dir, path)] = texts.get((out_dir, path), "") + fh.read()
+            path = os.path.relpath(os.path.join(folder, name), out_root)
+            out_dir = max((d for d in out_dirs if path.startswith(f"{d}/")), key=len)
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+                texts[out_dir, path[len(out_dir) + 1 :]] = fh.read()
     return texts
 
 
@@ -63,4 +61,13 @@ def test_written_files_read_back_in_order(spark, sf001):
     lines = upload_jobs.config_files(ups, fields, cells, tmpl)
     out_root = tempfile.mkdtemp(prefix="upload-test-")
     upload_jobs.write_config_files(lines, out_root)
-    assert _read_back(out_root) == _assemble(lines.collect())
+    assert _read_back(out_root, {r.out_dir for r in ups.collect()}) == _assemble(lines.collect())
+
+
+def test_the_job_reads_the_sheets_once(spark, sf001, monkeypatch):
+    plans = []
+    keep = upload_jobs.checkpoint
+    planned = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(upload_jobs, "checkpoint", lambda df: plans.append(planned(df)) or keep(df))
+    plans.append(planned(upload_jobs.workbook_to_config_files(spark, sf001)))
+    assert sum(plan.count("host_pos:int,host:string,value:string") for plan in plans) == 1
