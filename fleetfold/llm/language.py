@@ -8,7 +8,6 @@ sample of labelled windows, and applied to every window of every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +22,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def windows(text: str) -> np.ndarray:
     """All fixed-length byte windows of a text; the last one ends with it or with spaces."""
     data = np.frombuffer(text.lower().encode(), np.uint8)
@@ -132,18 +128,19 @@ def _sample_windows(batches):
 
 
 def train_network(labelled: DataFrame, rows: int = 6000) -> ByteNetwork | None:
-    """A network trained on about ``rows`` texts of ``labelled(lang, text)``, as many of each language.
+    """A network trained on about ``rows`` different texts of ``labelled(lang, text)``, as many of each language.
 
-    The sample is drawn by a hash of the text, so reruns agree and copies are
-    drawn together. Rows without language or letters are left out; without any
-    row there is no network.
+    The sample is drawn by a hash of the text, so reruns agree, and copies count
+    once. Rows without language or letters are left out; without any row there is no
+    network.
     """
     labelled = labelled.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Written first: with its size known, the texts need not be moved to meet it.
-    counts = store(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
+    different = labelled.select("lang", "draw").distinct()
+    counts = store(different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
     each = rows / max(1, counts.count())
-    drawn = labelled.join(counts, "lang").filter(F.col("draw") * F.col("n") < each).limit(2 * rows)
+    drawn = labelled.join(counts, "lang").filter(F.col("draw") * F.col("n") < each).dropDuplicates(["lang", "draw"])
     sample = drawn.select("draw", "lang", "text").mapInPandas(_sample_windows, "draw double, lang string, window binary")
     sample = sample.toPandas().sort_values(["draw", "window"])
     if sample.empty:
@@ -178,7 +175,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text: str =
             held.clear(), rows.clear(), ends.clear()
 
         for i, value in enumerate(texts):
-            if value and _LETTER.search(value):
+            if value and any(map(str.isalpha, value)):
                 held.append(windows(value))
                 rows.append(i)
                 ends.append(len(held[-1]))

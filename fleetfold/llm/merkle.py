@@ -1,9 +1,10 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and passages.
 
-Passages (sentences, long ones cut) are hashed; a paragraph's hash is that of
-its passages' hashes, a section's that of its paragraphs', and the root's that
-of its sections'. Equal roots mean equal texts. Where roots differ, only
-branches with different hashes are followed, down to the passages that changed.
+Passages are hashed; a paragraph's hash is that of its passages' hashes, a
+section's that of its paragraphs', and the root's that of its sections'. Equal
+roots mean equal texts. Where roots differ, only branches with different hashes
+are followed, down to the passages that changed. The text itself says where a
+passage ends, in any script, so an edit changes only the passages around it.
 """
 
 from __future__ import annotations
@@ -12,35 +13,69 @@ import re
 from collections import Counter
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetfold.llm.common import store
 
-# A passage ends with its sentence, or after 120 characters of a longer one.
-_PASSAGE = re.compile(r"[^.!?]{1,120}[.!?]*\s*|[.!?]+\s*")
 _PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
 _SECTION = re.compile(r".*?\n[^\S\n]*\n+|.+", re.S)
 
 _SIZE = 16  # bytes of a hash while the tree is built
-_ROOT, _BRANCH, _LEAF = 32, 8, 5  # hexadecimal digits of it that the fingerprint keeps
+_ROOT, _BRANCH, _LEAF = 32, 8, 8  # hexadecimal digits of it that the fingerprint keeps
+
+_REACH = 64  # characters to either side that decide whether a passage ends; a power of two
+_SEEN = 8  # characters whose hash is compared
 
 
 def _hash(data: bytes) -> bytes:
     return blake2b(data, digest_size=_SIZE).digest()
 
 
+def passage_ends(text: str) -> list[int]:
+    """Places inside ``text`` where a passage ends, more than ``_REACH`` characters apart.
+
+    These are the places whose preceding characters have a smaller hash than those
+    of all others in reach. So they move with the text around them, and text that only
+    repeats itself has none.
+    """
+    if len(text) <= _REACH:
+        return []
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes = np.zeros(len(codes) - _SEEN + 1, np.uint32)
+    for k in range(_SEEN):
+        hashes = hashes * np.uint32(0x9E3779B1) + codes[k : k + len(hashes)]
+    hashes = (hashes ^ hashes >> np.uint32(15)) * np.uint32(0x85EBCA77)
+    edge = np.full(_REACH, 2**32 - 1, np.uint32)
+    least = np.concatenate([edge, hashes, edge])
+    for width in 2 ** np.arange(_REACH.bit_length() - 1):
+        least = np.minimum(least[:-width], least[width:])
+    # Now least[i] is the smallest hash of _REACH places, the first one being i - _REACH.
+    before, after = least[: len(hashes)], least[_REACH + 1 :]
+    return (np.flatnonzero((hashes < before) & (hashes < after)) + _SEEN).tolist()
+
+
 def fingerprint(text: str | None) -> str:
     """The tree as ``root:section(paragraph.passage.passage,paragraph.passage)section(...)``.
 
     Every node is the start of its hash in hexadecimal. Null counts as empty.
     """
-    sections, tops = [], []
-    for section in _SECTION.findall(text or ""):
+    text = text or ""
+    sections, tops, start = [], [], 0
+    ends = iter([*passage_ends(text), len(text)])
+    cut = next(ends)
+    for section in _SECTION.findall(text):
         paragraphs, branches = [], []
         for paragraph in _PARAGRAPH.findall(section):
-            leaves = [_hash(p.encode()) for p in _PASSAGE.findall(paragraph)]
+            leaves, stop = [], start + len(paragraph)
+            while start < stop:
+                end = min(cut, stop)
+                leaves.append(_hash(text[start:end].encode()))
+                start = end
+                if start == cut < len(text):
+                    cut = next(ends)
             branches.append(_hash(b"".join(leaves)))
             paragraphs.append(".".join([branches[-1].hex()[:_BRANCH], *[x.hex()[:_LEAF] for x in leaves]]))
         tops.append(_hash(b"".join(branches)))
