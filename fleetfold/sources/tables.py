@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Explicit schemas of the fleet tables; reading with them keeps jobs stable
@@ -128,3 +129,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+# Folders that the sheets of a matrix table are dealt to.
+SHEET_GROUPS = 512
+
+
+def _sheet_group():
+    return F.pmod("sheet_id", F.lit(SHEET_GROUPS)).cast("int")
+
+
+def store_by_sheet(table: DataFrame, out: str) -> DataFrame:
+    """Write a matrix table in folders by sheet, so that a few sheets can be read without the others."""
+    grouped = table.withColumn("sheet_group", _sheet_group()).hint("rebalance", "sheet_group")
+    grouped.sortWithinPartitions("sheet_group", "sheet_id").write.partitionBy("sheet_group").parquet(out)
+    schema = T.StructType([*table.schema.fields, T.StructField("sheet_group", T.IntegerType())])
+    return table.sparkSession.read.schema(schema).parquet(out)
+
+
+def only_sheets(stored: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The rows of ``sheets`` (sheet_id) from a table of :func:`store_by_sheet`; other folders are not read.
+
+    At most the numbers of all folders reach the driver.
+    """
+    groups = [r[0] for r in sheets.select(_sheet_group()).distinct().collect()]
+    rows = stored.where(F.col("sheet_group").isin(groups)).drop("sheet_group")
+    return rows.join(sheets.select("sheet_id").distinct(), "sheet_id", "left_semi")

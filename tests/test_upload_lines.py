@@ -1,11 +1,14 @@
 """The upload job's files, rendered as ordered lines, equal the file renderers and read back whole."""
 
 import os
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from fleetfold.operators import factor, inventory, matrix, render
 from fleetfold.plans import upload_jobs
-from fleetfold.sources.tables import read_table
+from fleetfold.sources.tables import SHEET_GROUPS, only_sheets, read_table, store_by_sheet
 
 
 def _assemble(rows):
@@ -64,6 +67,17 @@ def test_written_files_read_back_in_order(spark, sf001):
     assert _read_back(out_root, {r.out_dir for r in ups.collect()}) == _assemble(lines.collect())
 
 
+def test_one_upload_reads_only_the_folder_of_its_sheet(spark, sf001, tmp_path):
+    cells = read_table(spark, sf001, "sheet_cells")
+    stored = store_by_sheet(cells, str(tmp_path / "cells"))
+    some = cells.select("sheet_id").orderBy("sheet_id").limit(1)
+    found = only_sheets(stored, some)
+    sheet = some.first()[0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^]]*sheet_group#\d+ = {sheet % SHEET_GROUPS}\)", plan), plan
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, cells.where(F.col("sheet_id") == sheet).collect()))
+
+
 def test_the_job_reads_the_sheets_once(spark, sf001, monkeypatch):
     plans = []
     keep = upload_jobs.checkpoint
