@@ -190,16 +190,10 @@ def test_main_text_leaves_the_template_out(spark):
     rows = [(i, "http://site.example/x", page.format(i)) for i in range(5)] + [(9, "http://alone.example", "<p>Only &lt;text&gt;")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
-    assert got[2] == "Title 2\n\nOne bold & 2 line\n\nTwo 2" or got[2] == "Title 2\n\nRead our terms.\n\nOne bold & 2 line\n\nTwo 2"
+    assert got[2] == "Title 2\n\nOne bold & 2 line\n\nTwo 2"
     assert got[9] == "Only <text>"
 
 
-def test_tree_matching_keeps_order_and_parents():
-    a = ["/b", "/b/x", "/b/y", "/b/y/p"]
-    b = ["/b", "/b/y", "/b/y/p", "/b/x"]
-    assert wrappers.match_trees(a, b) == {0: 0, 2: 1, 3: 2}
-
-
 def test_base_scores_are_exact_and_the_model_is_better(spark, sf001, texts, monkeypatch):
     monkeypatch.setattr(pitman_yor, "NEARBY", 5000)  # most words take the join
     tokens = {i: [*x.encode().lower().split(), b""] for i, x in texts.items()}
