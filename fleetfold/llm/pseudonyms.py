@@ -1,7 +1,7 @@
 """Keyed pseudonyms for personal data that keep its format.
 
-Numbers and dates that validate as card numbers, phone numbers, network
-addresses or calendar dates are permuted within their format by a Feistel
+Numbers and dates that validate as card, account, insurance or phone numbers,
+network addresses or calendar dates are permuted within their format by a Feistel
 network: the result is again valid, different values stay different, and equal
 values stay linked across documents. Without the key the way back is closed.
 """
@@ -32,8 +32,15 @@ _ABROAD = (
 _TRUNK = r"(?<!\d)(?<!\d[ .-])(?:0[1-9](?:[ .-]\d\d){4}|\(?0\d{1,4}\)?[ -]\d{3,4}[ -]\d{4})(?![ .-]?\d)"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "token": r"(?<![0-9A-Za-z_-])(?:A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])|gh[oprsu]_[0-9A-Za-z]{36,}+|sk-[0-9A-Za-z_-]{20,}+"
+    r"|xox[abeoprs]-[0-9A-Za-z-]{10,}+|eyJ[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]*+)",
+    "bearer": r"(?<![0-9A-Za-z])[Bb]earer (?=[A-Za-z._~+/-]*+\d)[0-9A-Za-z._~+/-]{16,}+=*+",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}+(?: ?\d[0-9A-Z]{0,2})?(?![0-9A-Za-z])",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "address6": r"(?<![0-9A-Za-z:.])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+    r"|(?=[0-9a-fA-F:]*\d)(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![0-9A-Za-z:])",
+    "insurance": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-])",
     "phone": rf"(?<![\d(])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)|{_ABROAD}|{_TRUNK}",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -74,11 +81,11 @@ def _digits(key: str, kind: str, digits: str) -> str:
     return _let(pair, "f", f"concat(lpad(f.a, {half}, '0'), lpad(f.b, {rest}, '0'))")
 
 
-def _refill(value: str, digits: str) -> str:
-    """``value`` with its digits replaced in turn by ``digits``."""
+def _refill(value: str, digits: str, kind: str = "[0-9]") -> str:
+    """``value`` with its digits, or characters of another ``kind``, replaced in turn by ``digits``."""
     return f"""aggregate(
         split({value}, ''), named_struct('text', '', 'n', 1),
-        (s, c) -> IF(c RLIKE '[0-9]',
+        (s, c) -> IF(c RLIKE '{kind}',
             named_struct('text', concat(s.text, substr({digits}, s.n, 1)), 'n', s.n + 1),
             named_struct('text', concat(s.text, c), 'n', s.n)),
         s -> s.text)"""
@@ -86,7 +93,17 @@ def _refill(value: str, digits: str) -> str:
 
 _COUNTRY = "^(00)?(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _AMERICAN = r"^(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"
-DATE_FORMS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
+# Notations of dates by what separates their parts; of two, the first that makes a date counts.
+DATE_FORMS = [("-", "yyyy-MM-dd"), ("/", "dd/MM/yyyy"), ("/", "MM/dd/yyyy"), (".", "dd.MM.yyyy")]
+
+
+def _account_rest(account: str) -> str:
+    """The remainder by 97 of an international account number; 1 if its check digits fit."""
+    moved = f"regexp_replace(concat(substr({account}, 5), left({account}, 4)), ' ', '')"
+    return f"""aggregate(split({moved}, ''), 0, (r, c) -> CASE
+        WHEN c = '' THEN r
+        WHEN c RLIKE '[0-9]' THEN (r * 10 + CAST(c AS INT)) % 97
+        ELSE (r * 100 + ascii(c) - 55) % 97 END)"""
 
 
 def _date(key: str, form: str) -> str:
@@ -114,11 +131,22 @@ def _replacements(key: str) -> dict[str, str]:
     pair = _feistel(key, "address", f"{octet(0)} * 256 + {octet(1)}", f"{octet(2)} * 256 + {octet(3)}", "65536", "65536")
     hashed = f"sha2(concat_ws(':', {key}, 'KIND', lower(m)), 512)"
     secret = f"substr({hashed.replace('KIND', 'secret')}, 1, length(m))"
+    token, bearer = (
+        f"substr(repeat({hashed.replace('KIND', 'token')}, length(m) div 128 + 1), 1, length(m) - {kept})" for kept in (4, 7)
+    )
+    checked = f"concat(left(a, 2), lpad(98 - {_account_rest('a')}, 2, '0'), substr(a, 5))"
+    account = _let(f"concat(left(m, 2), '00', {_refill('substr(m, 5)', 'p')})", "a", checked)
+    hexadecimal = _refill("m", "p", "[0-9a-fA-F]")
     return {
         "email": f"concat('user', substr({hashed.replace('KIND', 'email')}, 1, 16), '@example.com')",
+        "token": f"concat(left(m, 4), IF(m = upper(m), upper({token}), {token}))",
+        "bearer": f"concat(left(m, 7), {bearer})",
+        "account": _let(r"regexp_replace(substr(m, 5), '[^0-9]', '')", "n", _let(_digits(key, "account", "n"), "p", account)),
+        "address6": _let(hashed.replace("KIND", "address6"), "p", hexadecimal),
+        "insurance": _let(number, "n", _let(_digits(key, "insurance", "n"), "p", _refill("m", "p"))),
         "secret": f"IF(m = upper(m), upper({secret}), {secret})",
         "address": _let(pair, "f", "concat_ws('.', f.a div 256, f.a % 256, f.b div 256, f.b % 256)"),
-        "date": "CASE " + " ".join(f"WHEN contains(m, '{x}') THEN {_date(key, form)}" for x, form in DATE_FORMS.items()) + " END",
+        "date": "CASE " + " ".join(f"WHEN contains(m, '{x}') AND try_to_date(m, '{form}') IS NOT NULL THEN {_date(key, form)}" for x, form in DATE_FORMS) + " END",
         "phone": _let(number, "q", phone),
         "card": _let(number, "n", card),
     }
@@ -126,8 +154,9 @@ def _replacements(key: str) -> dict[str, str]:
 
 # What a value of a kind must meet besides its pattern.
 VALID = {
+    "account": f"{_account_rest('m')} = 1",
     "card": "luhn_check(regexp_replace(m, '[^0-9]', ''))",
-    "date": "coalesce(" + ", ".join(f"try_to_date(m, '{form}')" for form in DATE_FORMS.values()) + ") IS NOT NULL",
+    "date": "coalesce(" + ", ".join(f"try_to_date(m, '{form}')" for _, form in DATE_FORMS) + ") IS NOT NULL",
 }
 
 
@@ -155,17 +184,17 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace private values in ``text`` and add ``pseudonyms`` to every row of ``docs``.
 
     ``pseudonyms`` lists the kind and the pseudonym of every value in text
-    order. Card numbers keep a valid check digit, phone numbers their country
-    code, dates their notation. Long numbers that fail the check and text that
-    only looks like a date are not private and stay. Mail addresses and
-    hexadecimal secrets have no fixed set of values and get a keyed hash in
+    order. Card and account numbers keep valid check digits, phone numbers their
+    country code, dates their notation (day before month where both are possible). Long numbers that fail the check and text that
+    only looks like a date are not private and stay. Mail addresses,
+    addresses of version 6, access tokens and hexadecimal secrets get a keyed hash in
     their form. Null and empty texts stay as they are, with an empty list. Only
     built-in functions run, row by row. An input column named ``pseudonyms`` is
     replaced.
     """
     keyed = _literal(key)
     before, after = (
-        "|".join(f"(?:{PATTERNS[kind]})" for kind in kinds) for kinds in (["email", "secret", "address", "date"], ["phone"])
+        "|".join(f"(?:{PATTERNS[kind]})" for kind in kinds) for kinds in ([k for k in PATTERNS if k not in ("phone", "card")], ["phone"])
     )
     kinds = " ".join(
         f"WHEN m RLIKE {_literal(f'^(?:{p})$')} THEN {f'IF({VALID[kind]}, {_literal(kind)}, NULL)' if kind in VALID else _literal(kind)}"
