@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetfold.llm.common import packed, store
 
 MOST_COPIES = 3
-BLOCK_ROWS = 2_000  # documents of a source and size class whose order one task sorts
+BLOCK_ROWS = 500  # documents of a source and size class whose order one task sorts
 STEPS = 16  # preferences are rounded to this part of 1
 
 _WORDS = r"[^\x20\x09-\x0D]+"
@@ -76,7 +76,7 @@ def expected_copies(narrow: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def sample_sizes(drawn: DataFrame, seed: int) -> DataFrame:
-    """``s, c, taken, members``: how many documents of each source and size class get one more copy.
+    """``s, c, taken, members, mean_chance``: how many documents of each source and size class get one more copy.
 
     A class's expected words are divided by its mean size and rounded up or down at random,
     so that small classes get their share. What rounding leaves over goes to the next
@@ -94,12 +94,13 @@ def sample_sizes(drawn: DataFrame, seed: int) -> DataFrame:
         F.reverse(F.array_sort(F.collect_list(F.struct("class", "words", "documents", "mean", "members", draw.alias("draw"))))).alias("classes")
     )
     taken = """aggregate(classes,
-        named_struct('over', 0D, 'taken', CAST(array() AS array<struct<c: int, taken: bigint, members: bigint>>)),
+        named_struct('over', 0D, 'taken', CAST(array() AS array<struct<c: int, taken: bigint, members: bigint, mean_chance: double>>)),
         (done, x) -> transform(
             array(greatest(0L, least(x.members, floor(IF(x.mean > 0, (x.words + done.over) / x.mean, x.documents) + x.draw)))),
             n -> named_struct(
                 'over', done.over + x.words - n * x.mean,
-                'taken', concat(done.taken, array(named_struct('c', x.class, 'taken', CAST(n AS bigint), 'members', x.members)))
+                'taken', concat(done.taken, array(named_struct('c', x.class, 'taken', CAST(n AS bigint), 'members', x.members,
+                    'mean_chance', x.documents / x.members)))
             ))[0],
         done -> done.taken)"""
     return listed.select(F.col("source").alias("s"), F.expr(f"inline({taken})"))
@@ -160,8 +161,9 @@ def mix_sources(
     rank = (u / (1 - u)) / (F.col("chance") / (1 - F.col("chance")))
     drawn = drawn.withColumn("rank", F.when(F.col("chance") > 0, rank))
     drawn = drawn.join(wanted, _same("source", "s") & (F.col("class") == F.col("c")), "left").drop("s", "c")
-    # rank / (1 + rank) is in (0, 1): equal steps of it cut a class into blocks.
-    block = F.floor(F.col("rank") / (1 + F.col("rank")) * F.ceil(F.col("members") / BLOCK_ROWS))
+    # With equal chances this is the random number itself, so equal steps of it cut a class into even blocks.
+    odds = F.col("rank") * F.col("mean_chance") / (1 - F.col("mean_chance"))
+    block = F.floor(odds / (1 + odds) * F.ceil(F.col("members") / BLOCK_ROWS))
     drawn = store(drawn.withColumn("block", block), "drawn")
     blocks = drawn.where("rank IS NOT NULL").groupBy("source", "class", "block").agg(
         F.count(F.lit(1)).alias("documents"), F.first("taken").alias("taken")
