@@ -120,27 +120,31 @@ def _encode_words(tokenizer: Tokenizer, known: dict[bytes, bytes], words: set[by
 class TextEncoder:
     """Token ids of whole texts, one after the other, by the tokenizer file at ``path``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
         self.tokenizer = load_tokenizer(path)
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().split()
         if new := set(words).difference(self.known):
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > self.remembered:
                 self.known.clear()
                 new = set(words)
             _encode_words(self.tokenizer, self.known, new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
-def encoder(path: str):
-    """Column function: token ids of whole texts by the tokenizer file at ``path``."""
+def encoder(path: str, remembered: int = REMEMBERED):
+    """Column function: token ids of whole texts by the tokenizer file at ``path``; null counts as empty.
+
+    Remembering fewer words takes more time and less memory; the ids are the same.
+    """
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = TextEncoder(path)
+        ids = TextEncoder(path, remembered)
         for texts in batches:
             yield pd.Series([ids(text) for text in texts])
 
@@ -148,12 +152,12 @@ def encoder(path: str):
 
 
 def decoder(path: str):
-    """Column function: the text of token ids, special tokens included."""
+    """Column function: the text of token ids, special tokens included; null stays null."""
 
     @F.pandas_udf(T.StringType())
     def decode(ids: pd.Series) -> pd.Series:
         tokenizer = load_tokenizer(path)
-        return pd.Series([tokenizer.decode(x, skip_special_tokens=False) for x in ids])
+        return pd.Series([None if x is None else tokenizer.decode(x, skip_special_tokens=False) for x in ids])
 
     return decode
 
