@@ -42,7 +42,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of the text."""
-    ids = bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    # The executors still hold the memory of the stages before, so their workers remember fewer words.
+    ids = bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY), remembered=50_000)
     encoded = docs.select("doc_id", "lang", "source", ids("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
