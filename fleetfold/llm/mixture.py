@@ -16,6 +16,7 @@ from fleetfold.llm.common import packed, store
 
 MOST_COPIES = 3
 BLOCK_ROWS = 500  # documents of a source and size class whose order one task sorts
+TASK_ROWS = 5_000  # documents that a task returns, so that later steps get them in even parts
 STEPS = 16  # preferences are rounded to this part of 1
 
 _WORDS = r"[^\x20\x09-\x0D]+"
@@ -184,6 +185,7 @@ def mix_sources(
     goal = targets.select(F.col("source").alias("_s"), "source_size", "target")
     return (
         rows.select("_in", "_row", "source", F.col("size").alias("_size"))
+        .repartition(rows.count() // TASK_ROWS + 1, "_row")
         .join(copies, "_row")
         .join(goal, _same("source", "_s"))
         .select("_in.*", F.col("_size").alias("size"), "source_size", "target", "expected", "copies")
