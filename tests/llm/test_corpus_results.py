@@ -210,6 +210,20 @@ def test_base_scores_are_exact_and_the_model_is_better(spark, sf001, texts, monk
     assert model > base
 
 
+def test_every_word_is_a_context(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "COMMON", 1)
+    pairs = [(f"a{i} b{i}", True) for i in range(300)] * 2
+    asked = [("a7 b7", False), ("a7 b8", False), ("a7 new", False)]
+    docs = spark.createDataFrame(pairs + asked, "text string, training boolean").withColumn("id", F.col("text"))
+    found = []
+    for nearby in (100_000, 10):  # pairs at hand, then joined
+        monkeypatch.setattr(pitman_yor, "NEARBY", nearby)
+        rows = pitman_yor.score_texts(docs).filter("NOT training").collect()
+        found.append({r.id: r.score for r in rows})
+    assert found[0] == pytest.approx(found[1])
+    assert found[0]["a7 b7"] > found[0]["a7 b8"] + 1 > found[0]["a7 new"]
+
+
 def test_predictive_probabilities_sum_to_one():
     counts = np.array([[5, 0, 2], [1, 900, 0], [0, 0, 0]])
     assert pitman_yor.sample_contexts(counts).sum(axis=1) == pytest.approx(np.ones(3))
