@@ -31,21 +31,30 @@ LONG_SCHEMA = T.StructType(
     ]
 )
 
+PART_CELLS = 50_000  # cells that a task hands on at a time
+
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The cells of every file, in parts of bounded size."""
     cols = [f.name for f in LONG_SCHEMA.fields]
+
+    def part(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=cols).astype({"row_no": "int32", "col_pos": "int32"})
+
     for pdf in batches:
         rows = []
         for source, text in zip(pdf["source"], pdf["text"]):
             reader = csv.reader(io.StringIO(text))
-            header = next(reader, None)
-            if header is None:
-                continue
+            header = [x.strip() for x in next(reader, [])]
             for row_no, record in enumerate(reader, start=1):
-                for col_pos, name in enumerate(x.strip() for x in header):
+                for col_pos, name in enumerate(header):
                     value = record[col_pos] if col_pos < len(record) else None
                     rows.append((source, row_no, col_pos, name, value))
-        yield pd.DataFrame(rows, columns=cols).astype({"row_no": "int32", "col_pos": "int32"})
+                if len(rows) >= PART_CELLS:
+                    yield part(rows)
+                    rows = []
+        if rows:
+            yield part(rows)
 
 
 def read_host_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:

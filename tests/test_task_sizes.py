@@ -23,3 +23,11 @@ def test_settings_are_filled_in_more_tasks_for_more_cells(spark, monkeypatch):
     filled = matrix.fill_scoped_defaults(fields, cells)
     assert _dealt(filled) == {50}
     assert filled.where("value = 'x' AND filled").count() == 500
+
+
+def test_host_files_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(host_csv, "PART_CELLS", 10)
+    text = "hostname,a\n" + "".join(f"h{i},{i}\n" for i in range(20))
+    files = pd.DataFrame({"source": ["x", "y"], "text": [text, text]})
+    parts = list(host_csv._parse(iter([files])))
+    assert sum(len(p) for p in parts) == 80 and max(len(p) for p in parts) == 10
