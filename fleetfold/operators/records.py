@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfold.functions import blank, to_number
+from fleetfold.session import spread
 
 # Columns of a probe record file in header order; positions are 0-based.
 RECORD_COLUMNS = (
@@ -65,9 +66,10 @@ def unique_sessions(records: DataFrame) -> DataFrame:
     Repeated rows of a session are identical copies, so a plain ``distinct`` on
     the selected columns removes them: every column is a grouping key, which
     keeps the hash aggregate (and its map-side de-duplication) instead of a
-    sort-based ``dropDuplicates`` that carries string columns as buffers.
+    sort-based ``dropDuplicates`` that carries string columns as buffers. The
+    rows are dealt to tasks of bounded size first.
     """
-    return records.distinct()
+    return spread(records, *records.columns).distinct()
 
 
 def load_session_records(records: DataFrame) -> DataFrame:

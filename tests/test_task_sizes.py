@@ -31,3 +31,14 @@ def test_host_files_are_handed_on_in_parts(monkeypatch):
     files = pd.DataFrame({"source": ["x", "y"], "text": [text, text]})
     parts = list(host_csv._parse(iter([files])))
     assert sum(len(p) for p in parts) == 80 and max(len(p) for p in parts) == 10
+
+
+def _sessions(spark, n: int):
+    row = ("r/p/26010100.csv.gz", None, None, "1", "New", "s", "p", "False", "1")
+    return spark.createDataFrame([(i % (n // 2), *row) for i in range(n)], SCHEMAS["session_records"])
+
+
+def test_repeated_sessions_are_dropped_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    unique = records.unique_sessions(_sessions(spark, 500))
+    assert _dealt(unique) == {50} and unique.count() == 250
