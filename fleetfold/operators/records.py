@@ -146,7 +146,7 @@ def server_peak_sessions(records: DataFrame) -> DataFrame:
     server and day carries the open sessions from one day to the next, so a busy
     server is spread over its days.
     """
-    sessions = records.select(
+    sessions = spread(records, "session_id").select(
         "session_id", F.get(F.split("source_file", "/"), 1).alias("server"), "start_time", "end_time"
     )
     sessions = sessions.where("end_time > start_time AND server IS NOT NULL").dropDuplicates(["session_id"])

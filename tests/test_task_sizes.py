@@ -42,3 +42,8 @@ def test_repeated_sessions_are_dropped_in_more_tasks_for_more_rows(spark, monkey
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     unique = records.unique_sessions(_sessions(spark, 500))
     assert _dealt(unique) == {50} and unique.count() == 250
+
+
+def test_open_sessions_are_counted_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert 50 in _dealt(records.server_peak_sessions(_sessions(spark, 500)))
