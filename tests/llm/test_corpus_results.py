@@ -23,6 +23,7 @@ from fleetfold.llm import (
     simhash,
     wrappers,
 )
+from fleetfold.llm.common import store
 
 
 @pytest.fixture(scope="module")
@@ -224,6 +225,31 @@ def test_every_word_is_a_context(spark, monkeypatch):
     assert found[0]["a7 b7"] > found[0]["a7 b8"] + 1 > found[0]["a7 new"]
 
 
+def test_word_pairs_take_less_room_than_the_texts(spark, sf001, monkeypatch):
+    stored = []
+
+    def measured(df, name, **options):
+        table = store(df, name, **options)
+        stored.extend(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(pitman_yor, "store", measured)
+    assert pitman_yor.scored_documents(spark, sf001).count() == 1000
+    assert sum(stored) < 2 * os.path.getsize(f"{sf001}/documents.parquet")
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
+    texts = ["the cat " * 200, "the dog saw the cat", "a cat", None, "the cat saw a dog " * 3, "new words"] * 4
+    docs = spark.createDataFrame([(i, t, i % 5 > 0) for i, t in enumerate(texts)], "id int, text string, training boolean")
+    found = []
+    for block_rows, slice_tokens in ((4096, 2_000_000), (2, 10)):
+        monkeypatch.setattr(pitman_yor, "BLOCK_ROWS", block_rows)
+        monkeypatch.setattr(pitman_yor, "SLICE_TOKENS", slice_tokens)
+        found.append({r.id: r.score for r in pitman_yor.score_texts(docs.coalesce(1)).collect()})
+    assert len(found[0]) == len(texts)
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_predictive_probabilities_sum_to_one():
     counts = np.array([[5, 0, 2], [1, 900, 0], [0, 0, 0]])
     assert pitman_yor.sample_contexts(counts).sum(axis=1) == pytest.approx(np.ones(3))
