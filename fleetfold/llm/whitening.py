@@ -54,6 +54,8 @@ def refined_eigenvectors(covariance: np.ndarray, vectors: np.ndarray) -> tuple[n
             x[:, group] = part @ np.linalg.eigh(((inner + inner.T) / (2 * scale)).astype(float))[1]
         if np.abs(change).max() <= precision and gap <= 4 * size * precision:
             break
+    # Dividing by tiny distances leaves vectors of a cluster slightly off their right angles.
+    x = x @ (1.5 * one - 0.5 * x.T @ x)
     x = x / np.sqrt((x * x).sum(axis=0))
     return (x * (covariance @ x)).sum(axis=0), x
 
