@@ -1,5 +1,6 @@
 """The operators against brute-force versions, exact round trips and held-out accuracy."""
 
+import cProfile
 import hashlib
 import math
 import os
@@ -8,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -250,6 +252,26 @@ def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_words_are_not_handled_one_by_one():
+    calls = []
+    for texts in (10, 1000):
+        block = pitman_yor._Block(pa.array(["", "w1"]), np.ones(2, np.int64), 64)
+        words = pitman_yor._split(pa.array([" ".join(f"w{i * j}" for j in range(100)) for i in range(texts)]))
+        profile = cProfile.Profile()
+        profile.enable()
+        block.add(np.arange(texts), words, np.ones(texts, bool))
+        block.questions()
+        profile.disable()
+        calls.append(sum(entry.callcount for entry in profile.getstats()))
+    assert calls[1] < 2 * calls[0]  # for a hundred times the words
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = [None, "", " \n", "A b", "\tÀ\u00a0B\x1cc\x0b\x0cD  é\r", "\x00 x"]
+    want = [[*(w.decode() for w in (t or "").encode().lower().split()), ""] for t in texts]
+    assert pitman_yor._split(pa.array(texts)).to_pylist() == want
+
+
 def test_predictive_probabilities_sum_to_one():
     counts = np.array([[5, 0, 2], [1, 900, 0], [0, 0, 0]])
     assert pitman_yor.sample_contexts(counts).sum(axis=1) == pytest.approx(np.ones(3))
