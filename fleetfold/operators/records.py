@@ -84,9 +84,14 @@ def load_session_records(records: DataFrame) -> DataFrame:
     )
 
 
+def has_bad_bearers():
+    """True for a loaded session whose bearer text is present but not a number."""
+    return ~blank("bearers") & F.col("bearers_n").isNull()
+
+
 def bad_bearers(loaded: DataFrame) -> DataFrame:
     """Sessions whose bearer text is present but not a number, set aside for review."""
-    return loaded.where(~blank("bearers") & F.col("bearers_n").isNull())
+    return loaded.where(has_bad_bearers())
 
 
 def session_rollup(records: DataFrame) -> DataFrame:

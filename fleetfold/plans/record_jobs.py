@@ -19,10 +19,12 @@ def load_session_records(spark: SparkSession, root: str) -> DataFrame:
 
     The typed table is written once, partitioned by the file's date so readers
     of a time range prune whole folders, and read back, so the quarantine and
-    the result share one pass over the records. Rows are gathered by date before
-    the write, so a date gets a handful of files instead of one per task, and
-    the rebalance splits a busy date over several tasks. The positions of the
-    columns are written beside it, as record files are addressed by position.
+    the result share one pass over the records. Within a date, sessions for the
+    quarantine have a folder of their own, so only these are read to fill it.
+    Rows are gathered by folder before the write, so a date gets a handful of files
+    instead of one per task, and the rebalance splits a busy date over several
+    tasks. The positions of the columns are written beside it, as record files are
+    addressed by position.
     """
     table = _records(spark, root)
     loaded = records.load_session_records(table)
@@ -30,15 +32,16 @@ def load_session_records(spark: SparkSession, root: str) -> DataFrame:
     positions = spark.createDataFrame(records.column_positions(table), "position int, name string")
     positions.write.parquet(f"{out}/columns")
     (
-        loaded.withColumn("file_date", F.to_date("file_hour"))
-        .hint("rebalance", "file_date")
+        loaded.withColumns({"file_date": F.to_date("file_hour"), "bad_bearers": records.has_bad_bearers()})
+        .hint("rebalance", "file_date", "bad_bearers")
         .write.mode("overwrite")
-        .partitionBy("file_date")
+        .partitionBy("file_date", "bad_bearers")
         .parquet(f"{out}/sessions")
     )
-    typed = spark.read.parquet(f"{out}/sessions").select(*loaded.columns)
-    records.bad_bearers(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return typed
+    stored = spark.read.parquet(f"{out}/sessions")
+    suspects = stored.where(F.col("bad_bearers").cast("boolean")).select(*loaded.columns)
+    records.bad_bearers(suspects).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return stored.select(*loaded.columns)
 
 
 def session_rollup(spark: SparkSession, root: str) -> DataFrame:
