@@ -14,16 +14,17 @@ Input ``settings`` is the filled settings table with each host's market:
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfold.functions import PLACEHOLDER
+from fleetfold.session import checkpoint, task_count
 
 GLOBAL, MARKET, HOST = "global", "market", "host"
 
+SHEET_FIELD = ["sheet_id", "field_pos"]
+MARKET_FIELD = [*SHEET_FIELD, "market"]
+
 
 def _templated(value="value", host="host"):
     """The value with every occurrence of the host's name replaced by the placeholder."""
@@ -59,10 +60,12 @@ def cell_groups(settings: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def market_stats(settings: DataFrame, value: str = "value", groups: DataFrame | None = None) -> DataFrame:
-    """Per (sheet, market, field): the counts and extremes every rule is judged on."""
+def market_stats(
+    settings: DataFrame, value: str = "value", groups: DataFrame | None = None, keys: list[str] = MARKET_FIELD
+) -> DataFrame:
+    """Per (sheet, market, field) or other ``keys``: the counts and extremes every rule is judged on."""
     g = cell_groups(settings, value) if groups is None else groups
-    return g.groupBy("sheet_id", "market", "field_pos").agg(
+    return g.groupBy(*keys).agg(
         F.sum("n").alias("n_hosts"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("n_values"),
         F.min("value").alias("v_min"),
@@ -76,9 +79,9 @@ def market_stats(settings: DataFrame, value: str = "value", groups: DataFrame |
     )
 
 
-def roll_up_stats(stats: DataFrame) -> DataFrame:
-    """Combine market statistics into sheet statistics (a small aggregation)."""
-    return stats.groupBy("sheet_id", "field_pos").agg(
+def roll_up_stats(stats: DataFrame, keys: list[str] = SHEET_FIELD) -> DataFrame:
+    """Combine statistics into those of ``keys``; from :func:`market_votes`, with the most held value."""
+    combined = [
         F.sum("n_hosts").alias("n_hosts"),
         F.sum("n_values").alias("n_values"),
         F.min("v_min").alias("v_min"),
@@ -89,30 +92,34 @@ def roll_up_stats(stats: DataFrame) -> DataFrame:
         F.bool_and("k_ok").alias("k_ok"),
         F.min("first_pos").alias("first_pos"),
         F.min_by("k_first", F.col("first_pos")).alias("k_first"),
-    )
+    ]
+    return top_vote(stats, keys, *combined) if "votes" in stats.columns else stats.groupBy(*keys).agg(*combined)
 
 
 def market_votes(settings: DataFrame, value: str = "value", groups: DataFrame | None = None) -> DataFrame:
-    """Host count per (sheet, market, field, value); all nulls form one value."""
-    g = cell_groups(settings, value) if groups is None else groups
-    return g.groupBy("sheet_id", "market", "field_pos", "value").agg(F.sum("n").alias("votes"))
+    """Host count and statistics per (sheet, field, value, market); all nulls form one value."""
+    keys = [*SHEET_FIELD, "value", "market"]
+    return market_stats(settings, value, groups, keys).withColumn("votes", F.col("n_hosts"))
 
 
-def top_vote(votes: DataFrame, keys: list[str]) -> DataFrame:
-    """The most held value per group with its votes and the group's host count."""
+def sheet_votes(votes: DataFrame) -> DataFrame:
+    """The rows of :func:`market_votes` combined per (sheet, field, value)."""
+    return roll_up_stats(votes, [*SHEET_FIELD, "value"]).withColumn("votes", F.col("n_hosts"))
+
+
+def top_vote(votes: DataFrame, keys: list[str], *others) -> DataFrame:
+    """The most held value per group with its votes and the group's host count, beside ``others``."""
     return votes.groupBy(*keys).agg(
         F.max_by("value", F.col("votes")).alias("maj_value"),
         F.max("votes").alias("maj_votes"),
         F.sum("votes").alias("maj_n"),
+        *others,
     )
 
 
-def _with_majority(stats: DataFrame, votes: DataFrame, keys: list[str]) -> DataFrame:
-    top = top_vote(votes, keys)
-    # Null-safe: hosts without a market form one group.
-    named = top.select(*[F.col(k).alias(f"_{k}") for k in keys], "maj_value", "maj_votes", "maj_n")
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return stats.join(named, same, "left").drop(*[f"_{k}" for k in keys]).withColumn(
+def _with_majority(votes: DataFrame, keys: list[str]) -> DataFrame:
+    """The statistics of each group of ``keys`` and whether most of its hosts hold one value."""
+    return roll_up_stats(votes, keys).withColumn(
         "has_majority", F.coalesce(2 * F.col("maj_votes") > F.col("maj_n"), F.lit(False))
     )
 
@@ -135,15 +142,10 @@ def judge(stats: DataFrame) -> DataFrame:
     return stats.withColumn("rule", rule).withColumn("result", value)
 
 
-def group_levels(settings: DataFrame, value: str = "value"):
+def group_levels(settings: DataFrame, value: str = "value", groups: DataFrame | None = None):
     """(market statistics with majority, sheet statistics with majority)."""
-    groups = cell_groups(settings, value)
-    stats = market_stats(settings, value, groups)
     votes = market_votes(settings, value, groups)
-    m = _with_majority(stats, votes, ["sheet_id", "market", "field_pos"])
-    g_votes = votes.groupBy("sheet_id", "field_pos", "value").agg(F.sum("votes").alias("votes"))
-    g = _with_majority(roll_up_stats(stats), g_votes, ["sheet_id", "field_pos"])
-    return m, g
+    return _with_majority(votes, MARKET_FIELD), _with_majority(sheet_votes(votes), SHEET_FIELD)
 
 
 def _named(df: DataFrame, names: DataFrame) -> DataFrame:
@@ -244,21 +246,31 @@ def factor_hierarchy(settings: DataFrame, names: DataFrame) -> DataFrame:
     inherit, so resolving host over market over global and expanding the
     placeholder gives back every non-null input cell.
     """
-    m, g = group_levels(settings)
-    g = judge(g)
+    # Dealt once by sheet and field, the groups are judged on both levels without another shuffle.
+    groups = cell_groups(settings).repartition(task_count(settings), *SHEET_FIELD)
+    m, g = group_levels(settings, groups=groups)
+    judged = checkpoint(
+        judge(g)
+        .select(F.lit(GLOBAL).alias("level"), *SHEET_FIELD, F.lit(None).cast("string").alias("market"), "rule", "result")
+        .unionByName(judge(m).select(F.lit(MARKET).alias("level"), *MARKET_FIELD, "rule", "result"))
+    )
+    # The rows of markets and hosts take their field's name from its sheet row.
+    g = _named(judged.where(F.col("level") == GLOBAL).drop("market"), names)
+    m = judged.where(F.col("level") == MARKET)
     g_rows = g.select(
         "sheet_id",
         F.lit(GLOBAL).alias("level"),
         F.lit("all").alias("owner"),
         F.lit(None).cast("int").alias("host_pos"),
         "field_pos",
+        "field",
         F.col("result").alias("value"),
         "rule",
     )
     g_open = g.where(F.col("rule").isin("majority", "none")).select(
-        "sheet_id", "field_pos", F.col("result").alias("g_value")
+        "sheet_id", "field_pos", "field", F.col("result").alias("g_value")
     )
-    m = judge(m).join(g_open, ["sheet_id", "field_pos"], "inner")
+    m = m.join(g_open, ["sheet_id", "field_pos"], "inner")
     m = m.withColumn(
         "m_emit", F.col("result").isNotNull() & _differs(F.col("result"), F.col("g_value"))
     ).withColumn("inherit", F.when(F.col("m_emit"), F.col("result")).otherwise(F.col("g_value")))
@@ -268,11 +280,12 @@ def factor_hierarchy(settings: DataFrame, names: DataFrame) -> DataFrame:
         F.col("market").alias("owner"),
         F.lit(None).cast("int").alias("host_pos"),
         "field_pos",
+        "field",
         F.col("result").alias("value"),
         "rule",
     )
     m_open = m.where(F.col("rule").isin("majority", "none")).select(
-        "sheet_id", F.col("market").alias("m_market"), "field_pos", "inherit"
+        "sheet_id", F.col("market").alias("m_market"), "field_pos", "field", "inherit"
     )
     m_open = m_open.withColumnRenamed("sheet_id", "m_sheet").withColumnRenamed(
         "field_pos", "m_field"
@@ -283,7 +296,7 @@ def factor_hierarchy(settings: DataFrame, names: DataFrame) -> DataFrame:
         & F.col("market").eqNullSafe(F.col("m_market"))
     )
     h = settings.join(m_open, cond, "inner").select(
-        "sheet_id", "host_pos", "host", "field_pos", "value", "inherit"
+        "sheet_id", "host_pos", "host", "field_pos", "field", "value", "inherit"
     )
     has_name = _contains_host()
     result = F.when(has_name, _templated()).otherwise(F.col("value"))
@@ -293,11 +306,11 @@ def factor_hierarchy(settings: DataFrame, names: DataFrame) -> DataFrame:
         F.col("host").alias("owner"),
         "host_pos",
         "field_pos",
+        "field",
         result.alias("value"),
         F.when(has_name, F.lit("template")).otherwise(F.lit("unanimous")).alias("rule"),
     )
-    layers = g_rows.unionByName(m_rows).unionByName(h_rows)
-    return _named(layers, names).select(*_LAYER_COLS)
+    return g_rows.unionByName(m_rows).unionByName(h_rows).select(*_LAYER_COLS)
 
 
 def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
@@ -331,11 +344,7 @@ def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
         )
 
     # Sheet level on the filled cells.
-    groups = cell_groups(settings)
-    stats = market_stats(settings, groups=groups)
-    votes = market_votes(settings, groups=groups)
-    g_votes = votes.groupBy("sheet_id", "field_pos", "value").agg(F.sum("votes").alias("votes"))
-    g = rules(_with_majority(roll_up_stats(stats), g_votes, ["sheet_id", "field_pos"]))
+    g = rules(_with_majority(sheet_votes(market_votes(settings)), SHEET_FIELD))
     g_rows = g.where(F.col("rule").isNotNull()).select(
         "sheet_id",
         F.lit(GLOBAL).alias("level"),
@@ -358,10 +367,7 @@ def factor_hierarchy_compat(settings: DataFrame, names: DataFrame) -> DataFrame:
         F.when(F.col("g_has_maj") & (F.col("value") == F.col("g_maj")), F.lit(None).cast("string"))
         .otherwise(F.col("value")),
     )
-    m_groups = cell_groups(s, "masked")
-    m_stats = market_stats(s, "masked", m_groups)
-    m_votes = market_votes(s, "masked", m_groups)
-    m = rules(_with_majority(m_stats, m_votes, ["sheet_id", "market", "field_pos"]))
+    m = rules(_with_majority(market_votes(s, "masked"), MARKET_FIELD))
     m_rows = m.where(F.col("result").isNotNull()).select(
         "sheet_id",
         F.lit(MARKET).alias("level"),

@@ -62,6 +62,39 @@ def test_lossless_hand_case(spark):
     assert got == expected
 
 
+def test_settings_dealt_by_field_are_judged_without_another_shuffle(spark):
+    settings = _inputs(spark)[0].repartition(5, "sheet_id", "field_pos")
+    for level in factor.group_levels(settings):
+        assert level._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_layers_of_cells_without_place_or_market(spark):
+    cells = [
+        *[(1, pos, f"h{pos}", 7, value, None) for pos, value in enumerate(["a", "a", "b"])],
+        (1, 3, "h3", 7, "c", "E"),
+        (1, 3, "h3", 7, "c", "E"),
+        (1, 4, "h4", 7, None, "E"),
+        (1, 5, "h5", 8, "x", "E"),
+        (1, 5, "h5", None, "p", "E"),
+        (1, 6, "h6", None, "q", None),
+        (None, 7, "h7", 7, "s", "E"),
+    ]
+    settings = spark.createDataFrame(
+        cells, "sheet_id long, host_pos int, host string, field_pos int, value string, market string"
+    )
+    names = spark.createDataFrame([(1, 7, "f")], "sheet_id long, field_pos int, field string")
+    rows = sorted(map(tuple, factor.factor_hierarchy(settings, names).collect()), key=str)
+    assert rows == [
+        (1, "global", "all", None, 7, "f", None, "none"),
+        (1, "global", "all", None, 8, None, "x", "unanimous"),
+        (1, "global", "all", None, None, None, None, "none"),
+        (1, "host", "h2", 2, 7, "f", "b", "unanimous"),
+        (1, "market", "E", None, 7, "f", "c", "unanimous"),
+        (1, "market", None, None, 7, "f", "a", "majority"),
+        (None, "global", "all", None, 7, None, "s", "unanimous"),
+    ]
+
+
 def test_compat_hand_case_keeps_original_losses(spark):
     settings, names = _inputs(spark)
     got = _layers(factor.factor_hierarchy_compat(settings, names))
