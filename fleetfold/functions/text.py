load_session_records: work out a session's file hour and bearers once

Symptom: load_session_records took 1072 CPU seconds per GB of session records, half of them in the stage that drops repeated sessions.
Evidence: That stage also typed the rows, and Spark put the expressions into the aggregate, where shared parts are not computed once. Each session searched its file name ten times for the hour, and cleaned its bearer text up to three times.
Fix: The hour is cast from the file name's token in one go and reused for the late flag. A number is recognised with its surrounding blanks, and only texts that are no number are tested for being blank.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 872 s, shuffle 5.59 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5632 -> 4281 s, shuffle 36.07 -> 36.23 GB, spill 0.00 -> 0.00 GB, read 25.41 -> 15.88 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1188 -> 890 s, shuffle 5.50 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.37 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -64,5 +64,6 @@ def list_items(c: Column | str, sep: str = ",") -> Column:
 
 def to_number(c: Column | str) -> Column:
     """The number a text denotes after stripping blanks, else NULL (``NA``, ``nan``, ``2F``, empty)."""
-    text = strip_ws(c)
-    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+    c = _col(c)
+    # The cast skips surrounding blanks itself, so the text is searched once and not copied.
+    return F.when(c.rlike(rf"^{_WS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_WS}*\z"), c.try_cast("double"))

@@ -41,23 +41,14 @@ def select_by_position(df: DataFrame, positions: dict[int, str]) -> DataFrame:
 
 
 def file_hour(source_file="source_file"):
-    """The UTC hour named by the ``yyMMddHH`` token that begins a record file's name."""
-    token = F.regexp_extract(F.substring_index(F.col(source_file), "/", -1), r"^(\d{8})", 1)
+    """The UTC hour named by the ``yyMMddHH`` token that begins a record file's name.
 
-    def part(start: int, length: int):
-        return F.substring(token, start, length).cast("int")
-
-    return F.when(
-        token != "",
-        F.try_make_timestamp_ntz(
-            years=part(1, 2) + F.lit(2000),
-            months=part(3, 2),
-            days=part(5, 2),
-            hours=part(7, 2),
-            mins=F.lit(0),
-            secs=F.lit(0),
-        ),
-    )
+    The token is used once, as text that is cast: taking year, month, day and hour
+    from it one by one would search the name again for each of them.
+    """
+    token = F.regexp_extract(F.substring_index(F.col(source_file), "/", -1), r"^(\d{8})", 1)
+    text = F.regexp_replace(token, r"(\d\d)(\d\d)(\d\d)(\d\d)", "20$1-$2-$3 $4:00:00")
+    return text.try_cast("timestamp_ntz")
 
 
 def unique_sessions(records: DataFrame) -> DataFrame:
@@ -74,19 +65,18 @@ def unique_sessions(records: DataFrame) -> DataFrame:
 
 def load_session_records(records: DataFrame) -> DataFrame:
     """One typed row per session, with the bearer count as a number and a late flag."""
-    sessions = unique_sessions(records)
-    hour = file_hour()
+    sessions = unique_sessions(records).withColumn("file_hour", file_hour())
     return sessions.select(
         *RECORD_COLUMNS,
         to_number("bearers").alias("bearers_n"),
-        hour.alias("file_hour"),
-        (F.col("start_time") < hour).alias("late"),
+        "file_hour",
+        (F.col("start_time") < F.col("file_hour")).alias("late"),
     )
 
 
 def has_bad_bearers():
     """True for a loaded session whose bearer text is present but not a number."""
-    return ~blank("bearers") & F.col("bearers_n").isNull()
+    return F.col("bearers_n").isNull() & ~blank("bearers")
 
 
 def bad_bearers(loaded: DataFrame) -> DataFrame:

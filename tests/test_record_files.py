@@ -1,6 +1,7 @@
 """Probe record files: a gzip CSV round trip picks the right columns by position."""
 
 import os
+from datetime import datetime
 
 from conftest import normalized_rows
 from pyspark.sql import functions as F
@@ -65,3 +66,39 @@ def test_header_lists_positions(spark, sf001, tmp_path):
     pos = header_positions(spark, out)
     assert len(pos) == WIDTH
     assert pos[55] == (55, "col_55")
+
+
+def _sessions(spark, rows):
+    """Made-up sessions that differ in file name and bearer text only."""
+    named = spark.createDataFrame(rows, "session_id long, source_file string, bearers string")
+    return named.selectExpr(
+        "session_id",
+        "source_file",
+        "TIMESTAMP_NTZ'2026-01-05 22:59:00' AS start_time",
+        "TIMESTAMP_NTZ'2026-01-05 23:10:00' AS end_time",
+        *[f"'x' AS {c}" for c in ("cell_id", "conn_type", "subscriber", "probe", "flag")],
+        "bearers",
+    )
+
+
+def test_hour_and_bearers_of_odd_sessions(spark):
+    hour = datetime(2026, 1, 5, 23)
+    cases = [
+        ("r/26010523.1.csv.gz", "\t 2.5 \n", hour, 2.5, False),
+        ("26010523", "1 2", hour, None, True),
+        ("r/26010524.csv.gz", "2F", None, None, True),
+        ("r/26023001.csv.gz", " \n", None, None, False),
+        ("r/2026-01-05", "", None, None, False),
+        ("26010523/r", None, None, None, False),
+        (None, "1e2", None, 100.0, False),
+    ]
+    loaded = records.load_session_records(_sessions(spark, [(n, c[0], c[1]) for n, c in enumerate(cases)] * 2))
+    rows = loaded.withColumn("bad", records.has_bad_bearers()).orderBy("session_id").collect()
+    assert [(r.source_file, r.bearers, r.file_hour, r.bearers_n, r.bad) for r in rows] == cases
+    assert [r.late for r in rows] == [None if c[2] is None else True for c in cases]
+
+
+def test_each_session_searches_its_file_name_once(spark):
+    loaded = records.load_session_records(_sessions(spark, [(1, "r/26010523.csv.gz", "1")]))
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
